@@ -28,33 +28,17 @@ def _int(text: Column) -> Column:
 def parse_policy_timestamp(c: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``MM/dd/yyyy`` to ``timestamp_ntz``.
 
-    Anything else, including impossible dates such as ``31/31/2021`` or
-    ``0000-00-00``, gives null.  Timestamp input passes through.
+    A strict layout check comes first; the conversion itself is Spark's own
+    string-to-timestamp cast (``try_cast``), which rejects impossible dates
+    such as ``2021-02-30``.  ``31/31/2021``, ``0000-00-00``, ``TBD`` and empty
+    text give null.
     """
-    src = col_(c)
-    text = strip_text(src.cast("string"))
-    iso_hour = F.regexp_extract(text, _ISO, 5)
-    iso = F.try_make_timestamp_ntz(
-        _int(F.regexp_extract(text, _ISO, 1)),
-        _int(F.regexp_extract(text, _ISO, 2)),
-        _int(F.regexp_extract(text, _ISO, 3)),
-        F.when(iso_hour == "", F.lit(0)).otherwise(_int(iso_hour)),
-        F.when(iso_hour == "", F.lit(0)).otherwise(_int(F.regexp_extract(text, _ISO, 6))),
-        F.when(iso_hour == "", F.lit(0)).otherwise(_int(F.regexp_extract(text, _ISO, 7))),
-    )
-    us = F.try_make_timestamp_ntz(
-        _int(F.regexp_extract(text, _US, 3)),
-        _int(F.regexp_extract(text, _US, 1)),
-        _int(F.regexp_extract(text, _US, 2)),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    parsed = (
-        F.when(text.rlike(_ISO) & (F.regexp_extract(text, _ISO, 1) != "0000"), iso)
-        .when(text.rlike(_US) & (F.regexp_extract(text, _US, 3) != "0000"), us)
+    text = strip_text(col_(c).cast("string"))
+    us_as_iso = F.regexp_replace(text, _US, "$3-$1-$2")
+    return (
+        F.when(text.rlike(_ISO) & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(_US) & ~text.endswith("0000"), us_as_iso.try_cast("timestamp_ntz"))
     )
-    return parsed
 
 
 def as_timestamp(c: Column | str, data_type: str) -> Column:
@@ -100,14 +84,11 @@ def parse_month_label(c: Column | str) -> Column:
     full month names included, give null.
     """
     text = strip_text(col_(c))
-    iso_ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_make_timestamp_ntz(
-        _int(F.substring(text, 1, 4)),
-        _int(F.substring(text, 6, 2)),
-        _int(F.substring(text, 9, 2)),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    ).isNotNull() & (F.substring(text, 1, 4) != "0000")
+    iso_ok = (
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        & ~text.startswith("0000")
+        & text.try_cast("timestamp_ntz").isNotNull()
+    )
     return (
         F.when(text.contains("-"), F.when(iso_ok, text))
         .when(text.contains("'"), _month_label(text, r"^([A-Za-z]{3})'([0-9]{2})$"))

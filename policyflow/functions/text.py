@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex whitespace: space, tab, newline, vertical tab, form feed, return.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of text: space, tab, newline, vertical tab, form feed, return.
+_EDGE_SPACE = " \t\n\x0b\x0c\r"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
 _DIGITS = r"^[0-9]+$"
 
@@ -21,7 +21,7 @@ def col_(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs included); null stays null."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.trim(col_(c), F.lit(_EDGE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:
