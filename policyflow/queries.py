@@ -297,15 +297,15 @@ def empty_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.sheet_headers(wb.decode_files(_files(spark, folder)))
+    return wb.sheet_headers(wb.decode_files_once(_files(spark, folder)))
 
 
 def sheet_column_types(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.sheet_column_types(wb.decode_files(_files(spark, folder))).drop("position")
+    return wb.sheet_column_types(wb.decode_files_once(_files(spark, folder))).drop("position")
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.ingest_manifest(wb.decode_files(_files(spark, folder)))
+    return wb.ingest_manifest(wb.decode_files_once(_files(spark, folder)))
 
 
 def ingest_workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
