@@ -57,3 +57,18 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     if not current.isDefined() and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="policyflow-ckpt-", dir="/tmp"))
     return checkpoint_dir(spark)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a plan fans out into several branches: the input is computed
+    once, later stages read columnar files with pruning, and a lost executor
+    re-reads the files instead of recomputing the lineage.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    target = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
