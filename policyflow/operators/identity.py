@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.functions.text import composite_key
 from policyflow.operators.ordering import dense_rank_values
-from policyflow.operators.renewals import owner_key, term_order
+from policyflow.operators.renewals import history_sort_key, owner_key
+from policyflow.operators.segmented import with_neighbours
 
 FIRST_CUSTOMER_ID = 1_000_001
 
@@ -38,36 +39,38 @@ def inherit_identity(terms: DataFrame) -> DataFrame:
     ``customer_id`` and ``corrected_name``.  One hop only.
     """
     df = terms if "customer_id" in terms.columns else assign_customer_ids(terms)
-    w = Window.partitionBy("corrected_chassis_no").orderBy(
-        F.col("policy_start_date").asc_nulls_last(),
-        F.col("policy_end_date").asc_nulls_last(),
-        F.col("corrected_name").asc_nulls_last(),
-        F.col("row_id").asc_nulls_last(),
+    df = with_neighbours(
+        df,
+        ["corrected_chassis_no"],
+        ["policy_start_date", "policy_end_date", "corrected_name", "row_id"],
+        ["policy_start_date", "policy_end_date", "customer_id", "corrected_name"],
     )
-    prev_start = F.lag("policy_start_date").over(w)
-    prev_end = F.lag("policy_end_date").over(w)
-    same_start = F.coalesce(prev_start == F.col("policy_start_date"), F.lit(False))
-    other_end = ~F.coalesce(prev_end == F.col("policy_end_date"), F.lit(False))
-    reissue = same_start & other_end
-    return df.withColumns(
+    same_start = F.coalesce(F.col("prev_policy_start_date") == F.col("policy_start_date"), F.lit(False))
+    other_end = ~F.coalesce(F.col("prev_policy_end_date") == F.col("policy_end_date"), F.lit(False))
+    reissue = F.col("_has_prev") & same_start & other_end
+    helpers = [c for c in df.columns if c.startswith(("prev_", "next_"))] + ["_has_prev", "_has_next", "_part"]
+    return df.withColumn("_reissue", reissue).withColumns(
         {
-            "_reissue": reissue,
-            "_prev_customer": F.lag("customer_id").over(w),
-            "_prev_name": F.lag("corrected_name").over(w),
+            "customer_id": F.when(F.col("_reissue"), F.col("prev_customer_id")).otherwise(F.col("customer_id")),
+            "corrected_name": F.when(F.col("_reissue"), F.col("prev_corrected_name")).otherwise(
+                F.col("corrected_name")
+            ),
         }
-    ).withColumns(
-        {
-            "customer_id": F.when(F.col("_reissue"), F.col("_prev_customer")).otherwise(F.col("customer_id")),
-            "corrected_name": F.when(F.col("_reissue"), F.col("_prev_name")).otherwise(F.col("corrected_name")),
-        }
-    ).drop("_reissue", "_prev_customer", "_prev_name")
+    ).drop("_reissue", *helpers)
 
 
 def unify_customer_ids(terms: DataFrame) -> DataFrame:
-    """Every term of a (vehicle, owner) history takes the customer id of its earliest term."""
-    df = inherit_identity(terms)
-    w = Window.partitionBy(F.col("corrected_chassis_no"), owner_key()).orderBy(*term_order())
-    return df.withColumn(
-        "customer_id",
-        F.first("customer_id").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    """Every term of a (vehicle, owner) history takes the customer id of its earliest term.
+
+    The earliest term's id comes from a partial aggregation per history,
+    joined back on the history key.
+    """
+    df = inherit_identity(terms).withColumn("_owner", owner_key())
+    first_ids = df.groupBy("corrected_chassis_no", "_owner").agg(
+        F.min_by("customer_id", history_sort_key()).alias("_first_customer")
+    )
+    return (
+        df.join(first_ids, ["corrected_chassis_no", "_owner"], "left")
+        .withColumn("customer_id", F.col("_first_customer"))
+        .drop("_first_customer", "_owner")
     )

@@ -2,64 +2,35 @@
 
 ``dense_rank_values`` numbers the distinct values of a column in sort order.
 An un-partitioned window would pull every row into one task; instead the
-distinct values are range-partitioned, ranked inside each partition, and the
-partition offsets (one small row per partition) are added.  The ranked
-partitions are checkpointed first: range bounds come from sampling and could
-differ if a lost partition were recomputed.
+distinct values are range-partitioned (and written once, so the sampled
+range bounds stay fixed), numbered inside each range partition with a
+window over that partition only, and shifted by the number of values in
+the partitions before it - one count per partition, combined on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
-
-from policyflow.session import checkpoint_dir
-from policyflow.shipping import ship_package
-
-
-def _local_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Position of each row within its (sorted) partition, and the partition id."""
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
-    offset = 0
-    for batch in batches:
-        n = len(batch)
-        out = batch.copy()
-        out["_pid"] = pid
-        out["_local"] = range(offset + 1, offset + n + 1)
-        offset += n
-        yield out
+from pyspark.sql.types import IntegerType, LongType, StructType
 
-
-def global_positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """Add ``_position`` (1..n) following ``order``, computed in parallel.
-
-    ``order`` must be a total order over the rows (end it in a unique column).
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = df.schema.add("_pid", IntegerType()).add("_local", LongType())
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    local = ranged.mapInPandas(_local_positions, schema).checkpoint(eager=True)
-    sizes = local.groupBy("_pid").agg(F.max("_local").alias("_size")).collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
-        running += row["_size"]
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
-    position = F.col("_local") + (F.coalesce(offset_map[F.col("_pid")], F.lit(0)) if offset_map is not None else F.lit(0))
-    return local.withColumn("_position", position.cast("long")).drop("_pid", "_local")
+from policyflow.operators.segmented import PART, range_partition
 
 
 def dense_rank_values(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
     """Distinct values of ``value`` with ``rank`` 1..k in binary sort order (nulls last)."""
-    distinct = df.select(value).distinct()
-    ranked = global_positions(distinct, [F.col(value).asc_nulls_last()], partitions)
-    return ranked.withColumnRenamed("_position", "rank")
+    spark = df.sparkSession
+    ranged = range_partition(df.select(value).distinct(), [], [value], partitions)
+    counts = sorted(ranged.groupBy(PART).count().collect(), key=lambda r: r[PART])
+    offsets, running = [], 0
+    for row in counts:
+        offsets.append((row[PART], running))
+        running += row["count"]
+    schema = StructType().add(PART, IntegerType()).add("_offset", LongType())
+    edges = F.broadcast(spark.createDataFrame(offsets, schema))
+    local = F.row_number().over(Window.partitionBy(PART).orderBy(F.col(value).asc_nulls_last()))
+    return (
+        ranged.join(edges, PART)
+        .withColumn("rank", (local + F.col("_offset")).cast("long"))
+        .select(value, "rank")
+    )

@@ -4,18 +4,22 @@ A *history* is the ordered list of terms of one vehicle and one owner:
 ``corrected_chassis_no`` and ``corrected_name`` (null as empty), ordered by
 start, end and ``row_id`` ascending with nulls last.  A term is *linked* to
 its predecessor when the whole days from the predecessor's end to its start
-lie in 0..5.  All work is window functions over one shared partitioning, so
-Spark plans a single exchange and sort for every column derived here.
+lie in 0..5.  Neighbours and running values come from ``policyflow.operators.segmented``:
+windows per (range partition, history) with the partition edges stitched
+from one summary row per partition, so a very long history is spread over
+many tasks instead of one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.functions.dates import elapsed_days
+from policyflow.operators.dedupe import ascending_nulls_last
+from policyflow.operators.segmented import running_last_marked, with_neighbours
 
 DEFAULT_AS_OF = dt.datetime(2024, 6, 30)
 MIN_GAP_DAYS = 0
@@ -24,42 +28,39 @@ MAX_GAP_DAYS = 5
 RENEWED, LAPSED, OPEN = 1, 0, 2
 
 
+HISTORY_KEYS = ["corrected_chassis_no", "_owner"]
+TERM_ORDER = ["policy_start_date", "policy_end_date", "row_id"]
+
+
 def owner_key() -> Column:
     return F.coalesce(F.col("corrected_name"), F.lit(""))
 
 
 def term_order() -> list[Column]:
-    return [
-        F.col("policy_start_date").asc_nulls_last(),
-        F.col("policy_end_date").asc_nulls_last(),
-        F.col("row_id").asc_nulls_last(),
-    ]
-
+    return [F.col(c).asc_nulls_last() for c in TERM_ORDER]
 
-def history_window() -> Window:
-    return Window.partitionBy(F.col("corrected_chassis_no"), owner_key()).orderBy(*term_order())
 
-
-def history_running() -> Window:
-    return history_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def history_sort_key() -> Column:
+    """Struct ordering rows of all histories by (vehicle, owner, start, end, row_id), nulls last."""
+    return ascending_nulls_last(*HISTORY_KEYS, *TERM_ORDER)
 
 
 def add_history_links(terms: DataFrame) -> DataFrame:
     """Add neighbour facts of each term in its history.
 
     ``next_start``, ``gap_to_next`` (days from this end to the next start),
-    ``prev_policy_no``, ``gap_from_prev`` and ``linked`` (never null).
+    ``prev_policy_no``, ``gap_from_prev`` and ``linked`` (never null), plus
+    ``_owner`` and the ``_part`` of the balanced range partitioning.
     """
-    w = history_window()
-    df = terms.withColumns(
-        {
-            "next_start": F.lead("policy_start_date").over(w),
-            "_has_next": F.lead(F.lit(True)).over(w),
-            "prev_policy_no": F.lag("policy_no").over(w),
-            "prev_row_end": F.lag("policy_end_date").over(w),
-            "_has_prev": F.lag(F.lit(True)).over(w),
-        }
+    df = with_neighbours(
+        terms.withColumn("_owner", owner_key()),
+        HISTORY_KEYS,
+        TERM_ORDER,
+        ["policy_no", "policy_start_date", "policy_end_date"],
     )
+    df = df.withColumnsRenamed(
+        {"next_policy_start_date": "next_start", "prev_policy_end_date": "prev_row_end"}
+    ).drop("next_policy_no", "next_policy_end_date", "prev_policy_start_date")
     df = df.withColumns(
         {
             "gap_to_next": F.when(F.col("_has_next"), elapsed_days("policy_end_date", "next_start")),
@@ -106,18 +107,21 @@ def add_chain_roots(terms: DataFrame) -> DataFrame:
     """``initial_policy_no``: first policy of the unbroken chain, restarting after each lapse.
 
     Also adds ``chain_first_row_id``.  The chain start is the latest unlinked
-    row at or before the current row; a struct keeps a null policy number of
-    that row from being skipped.
+    row at or before the current row of the history, carried across range
+    partitions so one long history never sits in a single task.
     """
     df = terms if "linked" in terms.columns else add_history_links(terms)
-    w = history_running()
-    start_of_chain = F.last(
-        F.when(~F.col("linked"), F.struct(F.col("policy_no").alias("p"), F.col("row_id").alias("r"))),
-        ignorenulls=True,
-    ).over(w)
-    return df.withColumn("_chain", start_of_chain).withColumns(
-        {"initial_policy_no": F.col("_chain.p"), "chain_first_row_id": F.col("_chain.r")}
-    ).drop("_chain")
+    df = running_last_marked(
+        df,
+        HISTORY_KEYS,
+        TERM_ORDER,
+        ~F.col("linked"),
+        F.struct(F.col("policy_no").alias("p"), F.col("row_id").alias("r")),
+        "_chain",
+    )
+    return df.withColumns({"initial_policy_no": F.col("_chain.p"), "chain_first_row_id": F.col("_chain.r")}).drop(
+        "_chain"
+    )
 
 
 def add_chain_roots_as_written(terms: DataFrame) -> DataFrame:
@@ -125,34 +129,31 @@ def add_chain_roots_as_written(terms: DataFrame) -> DataFrame:
 
     Linked rows take the predecessor's number seen at the first linked row of
     the history and keep it even after later lapses; unlinked rows take their
-    own number.
+    own number.  The first renewal of each history comes from a partial
+    aggregation joined back on the history key.
     """
     df = terms if "linked" in terms.columns else add_history_links(terms)
-    w = history_running()
-    first_root = F.first(
-        F.when(F.col("linked"), F.struct(F.col("prev_policy_no").alias("p"))), ignorenulls=True
-    ).over(w)
-    return df.withColumn(
-        "initial_policy_no",
-        F.when(F.col("linked"), first_root.getField("p")).otherwise(F.col("policy_no")),
+    roots = df.groupBy(*HISTORY_KEYS).agg(
+        F.min_by(F.struct(F.col("prev_policy_no").alias("p")), F.when(F.col("linked"), history_sort_key())).alias(
+            "_root"
+        )
     )
+    joined = df.join(roots, HISTORY_KEYS, "left")
+    return joined.withColumn(
+        "initial_policy_no",
+        F.when(F.col("linked"), F.col("_root.p")).otherwise(F.col("policy_no")),
+    ).drop("_root")
 
 
 def renewal_chain_lengths(terms: DataFrame) -> DataFrame:
     """One row per renewal chain: its vehicle, owner, root policy, term count and span."""
     df = add_chain_roots(terms)
-    last_key = F.struct(
-        F.col("policy_start_date").isNull(),
-        F.col("policy_start_date"),
-        F.col("policy_end_date").isNull(),
-        F.col("policy_end_date"),
-        F.col("row_id"),
-    )
+    first = F.col("row_id") == F.col("chain_first_row_id")
     return df.groupBy(F.col("chain_first_row_id").alias("first_row_id")).agg(
-        F.max_by("corrected_chassis_no", F.col("row_id") == F.col("chain_first_row_id")).alias("corrected_chassis_no"),
-        F.max_by("corrected_name", F.col("row_id") == F.col("chain_first_row_id")).alias("corrected_name"),
-        F.max_by("policy_no", F.col("row_id") == F.col("chain_first_row_id")).alias("initial_policy_no"),
+        F.max_by("corrected_chassis_no", first).alias("corrected_chassis_no"),
+        F.max_by("corrected_name", first).alias("corrected_name"),
+        F.max_by("policy_no", first).alias("initial_policy_no"),
         F.count(F.lit(1)).alias("terms"),
-        F.max_by("policy_start_date", F.col("row_id") == F.col("chain_first_row_id")).alias("chain_start"),
-        F.max_by("policy_end_date", last_key).alias("chain_end"),
+        F.max_by("policy_start_date", first).alias("chain_start"),
+        F.max_by("policy_end_date", history_sort_key()).alias("chain_end"),
     )

@@ -17,6 +17,7 @@ from policyflow.functions.text import composite_key
 from policyflow.operators import identity, renewals, resolution, tenure
 from policyflow.operators.dedupe import ascending_nulls_last, descending_nulls_last, mark_winners
 from policyflow.operators.renewals import DEFAULT_AS_OF
+from policyflow.operators.segmented import with_neighbours
 
 UPCOMING_DAYS = 60
 
@@ -102,26 +103,32 @@ def renewal_gap_distribution(terms: DataFrame) -> DataFrame:
 def overlapping_policy_terms(terms: DataFrame) -> DataFrame:
     """Terms that start a day or more before the previous term of the same vehicle ends."""
     dated = terms.filter(F.col("policy_start_date").isNotNull() & F.col("policy_end_date").isNotNull())
-    w = Window.partitionBy("corrected_chassis_no").orderBy("policy_start_date", "policy_end_date", "row_id")
-    df = dated.withColumns(
-        {"_prev_end": F.lag("policy_end_date").over(w), "previous_row_id": F.lag("row_id").over(w)}
-    ).withColumn("_gap", elapsed_days("_prev_end", "policy_start_date"))
+    df = with_neighbours(
+        dated.select("row_id", "corrected_chassis_no", "policy_start_date", "policy_end_date"),
+        ["corrected_chassis_no"],
+        ["policy_start_date", "policy_end_date", "row_id"],
+        ["policy_end_date", "row_id"],
+    ).withColumn("_gap", elapsed_days("prev_policy_end_date", "policy_start_date"))
     return df.filter(F.col("_gap") <= -1).select(
-        "row_id", "previous_row_id", (-F.col("_gap")).cast("int").alias("overlap_days")
+        "row_id", F.col("prev_row_id").alias("previous_row_id"), (-F.col("_gap")).cast("int").alias("overlap_days")
     )
 
 
 def vehicle_owner_changes(terms: DataFrame) -> DataFrame:
-    dated = terms.filter(F.col("policy_start_date").isNotNull())
-    w = Window.partitionBy("corrected_chassis_no").orderBy(
-        "policy_start_date", F.col("policy_end_date").asc_nulls_last(), "row_id"
+    dated = terms.filter(F.col("policy_start_date").isNotNull()).select(
+        "row_id",
+        "corrected_chassis_no",
+        "policy_start_date",
+        "policy_end_date",
+        F.coalesce(F.col("corrected_name"), F.lit("")).alias("_owner"),
+    )
+    df = with_neighbours(
+        dated, ["corrected_chassis_no"], ["policy_start_date", "policy_end_date", "row_id"], ["_owner"]
     )
-    owner = F.coalesce(F.col("corrected_name"), F.lit(""))
-    df = dated.withColumns({"_prev_owner": F.lag(owner).over(w), "_owner": owner})
-    return df.filter(F.col("_prev_owner").isNotNull() & (F.col("_prev_owner") != F.col("_owner"))).select(
+    return df.filter(F.col("_has_prev") & (F.col("prev__owner") != F.col("_owner"))).select(
         "corrected_chassis_no",
         "row_id",
-        F.col("_prev_owner").alias("previous_owner"),
+        F.col("prev__owner").alias("previous_owner"),
         F.col("_owner").alias("new_owner"),
         F.col("policy_start_date").alias("change_date"),
     )
