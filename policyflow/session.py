@@ -36,7 +36,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The folder must be visible to every executor; jobs that cut lineage write
-    there.  The SparkContext is pointed at it on first use.
+    there.  The SparkContext is pointed at it on first use.  Only a local
+    session without the setting falls back to a fresh folder under /tmp; on
+    a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -44,18 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        configured = tempfile.mkdtemp(prefix="policyflow-ckpt-", dir="/tmp")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
 
 def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For local runs only: set ``spark.checkpoint.dir`` to a fresh folder if unset."""
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not current.isDefined() and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="policyflow-ckpt-", dir="/tmp"))
+    """The checkpoint folder, creating a local one when a local session has none."""
     return checkpoint_dir(spark)
 
 
