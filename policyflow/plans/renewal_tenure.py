@@ -32,9 +32,26 @@ def renewals_and_tenure(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, re
     )
     df = df.join(yearly, ["customer_id", "start_year"], "left")
     df = tenure.add_new_customer_flags(df).withColumnRenamed("new_customers", "New Customers")
-    helpers = ["next_start", "prev_policy_no", "prev_row_end", "gap_to_next", "gap_from_prev", "linked",
-               "chain_first_row_id"]
-    return df.drop(*[c for c in helpers if c in df.columns])
+    facts = [
+        "customer_id_Base",
+        "customer_id",
+        "renewed_flag",
+        "renewed_policy_date",
+        "policy_renew_days_difference",
+        "old_policy_no",
+        "initial_policy_no",
+        "policy_tenure_month",
+        "policy_tenure",
+        "start_year",
+        "end_year",
+        "cumulative_tenure_months",
+        "tenure_decimal",
+        "customer_tenure",
+        "firstyearpolicy",
+        "new_customer",
+        "New Customers",
+    ]
+    return df.select(*[c for c in terms.columns if c not in facts], *facts)
 
 
 def write_renewals_and_tenure(terms: DataFrame, target: str, as_of: dt.datetime = DEFAULT_AS_OF) -> bool:

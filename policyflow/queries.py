@@ -318,3 +318,31 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "dt"}]
+
+
+# ------------------------------------------------------------ end-to-end jobs
+
+
+def consolidate_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept consolidated terms built from both staged feeds: clean, merge, resolve, deduplicate."""
+    from policyflow.plans import consolidate
+    from policyflow.operators.quality import REASON
+
+    base_kept = base.tag_base_feed(read_table(spark, folder, "base_feed")).filter(F.col(REASON).isNull()).drop(REASON)
+    pr_kept = pr.tag_pr_feed(read_table(spark, folder, "pr_feed")).filter(F.col(REASON).isNull()).drop(REASON)
+    kept, _ = consolidate.consolidate_policies(base_kept, pr_kept)
+    return kept
+
+
+def renewals_and_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids, renewal facts, chain roots, tenure and new-business flags for every term."""
+    from policyflow.plans import renewal_tenure
+
+    return renewal_tenure.renewals_and_tenure(_terms(spark, folder))
+
+
+def term_dedupe_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms dropped as duplicate vehicle terms or duplicate policy terms, with the reason."""
+    return terms.term_dedupe_rejects(_terms(spark, folder)).select(
+        "row_id", "removal_reason", "policy_no", "corrected_chassis_no", "policy_start_date", "policy_end_date"
+    )
