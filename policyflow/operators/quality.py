@@ -43,16 +43,14 @@ def rejected_rows(tagged: DataFrame, run_time: str | None = None) -> DataFrame:
 def outcome_counts(spark: SparkSession, tagged: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """One row per outcome (each reason, then ``Kept``) with its row count, 0 if none.
 
-    The count is a single partial aggregation; the outcome list only supplies
-    labels for outcomes that did not occur.
+    A single global aggregation of conditional counts (partial per task,
+    one small merge), unpivoted with ``inline``; no join and no sort.
     """
-    counts = tagged.groupBy(F.coalesce(F.col(REASON), F.lit(KEPT)).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    labels = spark.createDataFrame([(i, r) for i, r in enumerate([*reasons, KEPT])], "ordinal int, outcome string")
-    return (
-        labels.join(counts, "outcome", "left")
-        .select("ordinal", "outcome", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-        .orderBy("ordinal")
-        .drop("ordinal")
+    reason = F.col(REASON)
+    counts = [F.count(F.when(reason == r, F.lit(1))).alias(f"_c{i}") for i, r in enumerate(reasons)]
+    counts.append(F.count(F.when(reason.isNull(), F.lit(1))).alias(f"_c{len(reasons)}"))
+    labels = [*reasons, KEPT]
+    stacked = F.array(
+        *[F.struct(F.lit(label).alias("outcome"), F.col(f"_c{i}").cast("long").alias("rows")) for i, label in enumerate(labels)]
     )
+    return tagged.agg(*counts).select(F.inline(stacked))
