@@ -18,13 +18,21 @@ def to_text(df: DataFrame, name: str) -> Column:
     return c.cast("string")
 
 
-def add_identity_columns(df: DataFrame) -> DataFrame:
+def add_identity_columns(df: DataFrame, null_token: str | None = None) -> DataFrame:
     """Add ``cleaned_*`` twins of the identity columns present, and ``chassis_engine_no``.
 
     The originals are kept.  ``chassis_engine_no`` joins the cleaned chassis
-    and engine with ``_``, null parts as empty.
+    and engine with ``_``, null parts as empty.  With ``null_token`` (for
+    example ``"none"``) a missing value is cleaned as that text instead of
+    staying null, which reproduces pipelines that turned values into text
+    before cleaning them.
     """
-    cleaned = {dst: clean_text(to_text(df, src)) for src, dst in IDENTITY_COLUMNS if src in df.columns}
+
+    def text(src: str) -> Column:
+        value = to_text(df, src)
+        return F.coalesce(value, F.lit(null_token)) if null_token is not None else value
+
+    cleaned = {dst: clean_text(text(src)) for src, dst in IDENTITY_COLUMNS if src in df.columns}
     out = df.withColumns(cleaned) if cleaned else df
     if "cleaned_chassis_no" in out.columns or "cleaned_engine_no" in out.columns:
         parts = [F.col(c) if c in out.columns else F.lit(None) for c in ("cleaned_chassis_no", "cleaned_engine_no")]

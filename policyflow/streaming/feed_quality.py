@@ -8,9 +8,10 @@ over those ledgers.  Source offsets and ledgers together make a restart
 resume exactly where the last committed batch ended.
 
 Base feed: the outcome counts do not depend on which copy of a repeated row
-arrives first, so each batch contributes additive counts: rows read, rows
-whose content was never seen before, their rule failures, and candidate
-policy numbers seen for the first time (each such group keeps one row).
+arrives first.  A streaming aggregation keeps the number of copies of each
+distinct row content in Spark's state store; each batch records only the
+contents it changed, and the counts are derived from the latest copy
+numbers.
 
 PR feed: row-local rules are final when a row arrives; the duplicate-key rule
 is decided by the best row per policy key over everything seen so far, so a
@@ -32,22 +33,24 @@ from policyflow.plans import base_feed as base
 from policyflow.plans import pr_feed as pr
 from policyflow.streaming.ledger import read_ledger, write_batch
 
-KEY_SCHEMA = StructType([StructField("_fp", StringType())])
-POLICY_SCHEMA = StructType([StructField("policy_no", StringType())])
-COUNT_SCHEMA = StructType(
+FP_SCHEMA = StructType(
     [
-        StructField(name, LongType())
-        for name in ("rows", "distinct_rows", "bad_premium", "bad_dates", "candidates", "new_policies")
+        StructField("_fp", StringType()),
+        StructField("copies", LongType()),
+        StructField("policy_no", StringType()),
+        StructField("_premium_ok", BooleanType()),
+        StructField("_dates_ok", BooleanType()),
     ]
 )
 
 
-def _base_flags(batch: DataFrame) -> DataFrame:
-    raw_cols = [c for c in batch.columns if c != "row_id"]
-    types = dict(batch.dtypes)
+def base_row_flags(rows: DataFrame) -> DataFrame:
+    """Row fingerprint, policy number and the two row-local rule results of staged base rows."""
+    raw_cols = [c for c in rows.columns if c != "row_id"]
+    types = dict(rows.dtypes)
     start = as_timestamp("policy_start_date", types["policy_start_date"])
     end = as_timestamp("policy_end_date", types["policy_end_date"])
-    return batch.select(
+    return rows.select(
         F.hex(fingerprint(raw_cols)).alias("_fp"),
         F.col("policy_no").cast("string").alias("policy_no"),
         amount_is_valid("total_premium_payable").alias("_premium_ok"),
@@ -55,55 +58,62 @@ def _base_flags(batch: DataFrame) -> DataFrame:
     )
 
 
+def base_copy_counts(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation: copies seen so far of each distinct row content.
+
+    Copies of one content agree on every column, so the policy number and
+    rule results are the same for all of them.
+    """
+    return (
+        base_row_flags(rows)
+        .groupBy("_fp")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.first("policy_no").alias("policy_no"),
+            F.first("_premium_ok").alias("_premium_ok"),
+            F.first("_dates_ok").alias("_dates_ok"),
+        )
+    )
+
+
 def base_quality_batch(state_dir: str):
-    """``foreachBatch`` function maintaining the base outcome ledgers under ``state_dir``."""
+    """``foreachBatch`` function recording the contents whose copy count changed in a batch."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        flags = _base_flags(batch).persist()
-        try:
-            seen = read_ledger(spark, state_dir, "row_keys", KEY_SCHEMA, before=batch_id).select("_fp")
-            fresh = flags.dropDuplicates(["_fp"]).join(seen, "_fp", "left_anti").persist()
-            write_batch(fresh.select("_fp"), state_dir, "row_keys", batch_id)
-            candidates = fresh.filter(F.col("_premium_ok") & F.col("_dates_ok"))
-            seen_policies = read_ledger(spark, state_dir, "policies", POLICY_SCHEMA, before=batch_id).select("policy_no")
-            batch_policies = candidates.select("policy_no").distinct()
-            new_policies = batch_policies.join(
-                seen_policies, batch_policies["policy_no"].eqNullSafe(seen_policies["policy_no"]), "left_anti"
-            )
-            write_batch(new_policies, state_dir, "policies", batch_id)
-            new_policy_count = spark.read.parquet(f"{state_dir}/policies/batch_id={batch_id}").count()
-            counts = fresh.agg(
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.count(F.when(~F.col("_premium_ok"), F.lit(1))).alias("bad_premium"),
-                F.count(F.when(F.col("_premium_ok") & ~F.col("_dates_ok"), F.lit(1))).alias("bad_dates"),
-                F.count(F.when(F.col("_premium_ok") & F.col("_dates_ok"), F.lit(1))).alias("candidates"),
-            ).select(
-                F.lit(flags.count()).cast("long").alias("rows"),
-                F.col("distinct_rows").cast("long"),
-                F.col("bad_premium").cast("long"),
-                F.col("bad_dates").cast("long"),
-                F.col("candidates").cast("long"),
-                F.lit(new_policy_count).cast("long").alias("new_policies"),
-            )
-            write_batch(counts, state_dir, "counts", batch_id)
-        finally:
-            flags.unpersist()
+    def process(updates: DataFrame, batch_id: int) -> None:
+        write_batch(updates.select(*FP_SCHEMA.fieldNames()), state_dir, "copy_counts", batch_id)
 
     return process
 
 
 def base_quality_summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current outcome counts of the base feed, one row per outcome."""
-    totals = read_ledger(spark, state_dir, "counts", COUNT_SCHEMA).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNT_SCHEMA.fieldNames()]
+    """Current outcome counts of the base feed, one row per outcome.
+
+    Built from the latest copy count of every distinct content: repeated
+    copies are duplicates, the first copy is checked by the row rules, and
+    each policy number (null as one group) among the passing contents keeps
+    exactly one row.
+    """
+    latest = read_ledger(spark, state_dir, "copy_counts", FP_SCHEMA).groupBy("_fp").agg(
+        F.max("copies").alias("copies"),
+        F.first("policy_no").alias("policy_no"),
+        F.first("_premium_ok").alias("_premium_ok"),
+        F.first("_dates_ok").alias("_dates_ok"),
+    )
+    candidate = F.col("_premium_ok") & F.col("_dates_ok")
+    null_group = F.max(F.when(candidate & F.col("policy_no").isNull(), F.lit(1)).otherwise(F.lit(0)))
+    totals = latest.agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("dup_rows"),
+        F.count(F.when(~F.col("_premium_ok"), F.lit(1))).alias("bad_premium"),
+        F.count(F.when(F.col("_premium_ok") & ~F.col("_dates_ok"), F.lit(1))).alias("bad_dates"),
+        F.count(F.when(candidate, F.lit(1))).alias("candidates"),
+        (F.countDistinct(F.when(candidate, F.col("policy_no"))) + F.coalesce(null_group, F.lit(0))).alias("kept"),
     )
     outcomes = [
-        (base.DUPLICATE_ROW, F.col("rows") - F.col("distinct_rows")),
+        (base.DUPLICATE_ROW, F.col("dup_rows")),
         (base.INVALID_PREMIUM, F.col("bad_premium")),
         (base.INVALID_DATES, F.col("bad_dates")),
-        (base.DUPLICATE_POLICY, F.col("candidates") - F.col("new_policies")),
-        (KEPT, F.col("new_policies")),
+        (base.DUPLICATE_POLICY, F.col("candidates") - F.col("kept")),
+        (KEPT, F.col("kept")),
     ]
     stacked = F.array(*[F.struct(F.lit(name).alias("outcome"), value.cast("long").alias("rows")) for name, value in outcomes])
     return totals.select(F.inline(stacked))
@@ -112,9 +122,16 @@ def base_quality_summary(spark: SparkSession, state_dir: str) -> DataFrame:
 def start_base_quality_stream(
     rows: DataFrame, state_dir: str, checkpoint_location: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the base outcome-count job on a streaming DataFrame of staged base rows."""
-    writer = rows.writeStream.foreachBatch(base_quality_batch(state_dir)).option(
-        "checkpointLocation", checkpoint_location
+    """Start the base outcome-count job on a streaming DataFrame of staged base rows.
+
+    The copy count per content lives in Spark's state store (checkpointed
+    with the query); each micro-batch only records the contents it changed.
+    """
+    writer = (
+        base_copy_counts(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(base_quality_batch(state_dir))
+        .option("checkpointLocation", checkpoint_location)
     )
     if trigger:
         writer = writer.trigger(**trigger)

@@ -84,6 +84,22 @@ def test_similarity_worked_cases(spark):
     assert [r[0] for r in df.select(similarity("a", "b")).collect()] == [w for _, _, w in pairs]
 
 
+def test_difflib_method(spark):
+    assert similarity_score("tide", "diet", "difflib") == 25
+    assert similarity_score("tide", "diet") == 50
+    df = spark.createDataFrame([("tide", "diet")], "a string, b string")
+    assert df.select(similarity("a", "b", "difflib")).collect()[0][0] == 25
+
+
+def test_null_token_cleaning(spark):
+    from policyflow.operators.cleaning import add_identity_columns
+
+    df = spark.createDataFrame([(None, "E1")], "chassis_no string, engine_no string")
+    as_written = add_identity_columns(df, null_token="none").collect()[0]
+    assert as_written.cleaned_chassis_no == "none" and as_written.chassis_engine_no == "none_e1"
+    assert add_identity_columns(df).collect()[0].chassis_engine_no == "_e1"
+
+
 def _lcs_table(a: str, b: str) -> int:
     prev = [0] * (len(b) + 1)
     for ch in a:
