@@ -1,0 +1,37 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from policyflow.session import materialize
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Map each node to the smallest node it is connected with: (node, component).
+
+    ``edges`` has long columns ``a`` and ``b``; the smallest node of a component
+    and nodes without edges don't appear.  Every round hangs all neighbours of a
+    node on the smallest of them, first the larger neighbours, then the smaller
+    ones, until each component is one star.  The number of rounds grows with the
+    logarithm of the longest path.  Each round is written, so lineage stays short
+    and a lost executor repeats only its own part.
+    """
+    edges = materialize(
+        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges"
+    )
+    seen = None
+    while (state := _fingerprint(edges)) != seen and state[0]:
+        seen = state
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        edges = materialize(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
