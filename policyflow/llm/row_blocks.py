@@ -25,7 +25,7 @@ from policyflow.llm.words import slices
 from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 SHARD_KEYS = 2_000_000
 
 
