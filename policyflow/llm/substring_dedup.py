@@ -28,6 +28,7 @@ from policyflow.llm.words import Words, distinct, hash_strings, split_words, win
 from policyflow.session import materialize
 
 CELLS_PER_WINDOW = 4
+BLOCK_BYTES = 4 << 20
 SECOND_ROW = np.uint64(1 << 63)
 
 
@@ -59,7 +60,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     """
     made = ["kept_text", "n_words", "n_removed"]
     documents = documents.select(*(c for c in documents.columns if c.lower() not in made))
-    blocks = write_blocks(documents, "text")
+    blocks = write_blocks(documents, "text", BLOCK_BYTES)
     windows = total_bytes(blocks) // 6 + 1
     shards = shard_count(documents.sparkSession, windows)
     bits = min(60, max(16, (CELLS_PER_WINDOW * windows).bit_length()))
