@@ -5,7 +5,8 @@ discounts of its modified form.  The logarithm of a pair's probability is a sum
 of a part for each word, which holds for pairs never seen, and a correction for
 pairs that were seen.  Word parts are few and go to every task.  Seen pairs are
 split over shards; documents send their pairs there, the shards join them with
-the model's and return sums per document.
+the model's and return sums per document.  A Bloom filter of the seen pairs
+keeps most others from being sent.
 
 A text is rejected if its perplexity lies above a high quantile of what trusted
 texts of its language have that the model was not trained on.
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policyflow.llm.bloom import BloomFilter
 from policyflow.llm.row_blocks import pack_numbers, pack_sorted, unpack_numbers, unpack_sorted
 from policyflow.llm.words import distinct, hash_strings, mix, slices, split_words
 from policyflow.session import materialize
@@ -109,13 +111,15 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, model_texts: int = 6
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("quality model")), F.lit(1_000_000)) < int(share * 1_000_000)
     words, pairs, unknown = train_pair_model(documents.join(F.broadcast(trusted.where(chosen)), "doc_id").select("text"))
     table = words.toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((table["word"].to_numpy(), table["value"].to_numpy()))
+    pairs = materialize(pairs, "pair-model")
+    seen = BloomFilter.build(pairs.select("key"), pairs.count())
+    shared = spark.sparkContext.broadcast((table["word"].to_numpy(), table["value"].to_numpy(), seen))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ask_schema = "shard int, slice long, keys binary, times binary, texts binary, rows binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per shard the slice's distinct pairs of known words and the texts that hold them; the slice's own figures go along once."""
-        known, values = shared.value
+        known, values, seen = shared.value
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -130,8 +134,9 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, model_texts: int = 6
                 both = hit.copy()
                 both[1:] &= hit[:-1]
                 both[offsets[:-1]] = hit[offsets[:-1]]
-                text = np.repeat(np.arange(part.num_rows), np.diff(offsets))[both]
                 keys = pair_keys(before[both], tokens[both])
+                maybe = seen.passes(keys)
+                keys, text = keys[maybe], np.repeat(np.arange(part.num_rows), np.diff(offsets))[both][maybe]
                 order = np.argsort(keys)
                 keys, text = keys[order], text[order]
                 lead = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))

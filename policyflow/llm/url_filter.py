@@ -19,13 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.llm.words import mix
+from policyflow.llm.bloom import BloomFilter
 from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-HASHES = 5
-BITS_PER_KEY = 8
 MAX_CASCADE_BYTES = 256 << 20
 
 
@@ -46,36 +44,25 @@ def domains_of(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def _places(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """Bit positions of each key in the array of one level, one row per hash function."""
-    salts = np.arange(level * HASHES, (level + 1) * HASHES, dtype=np.uint64)[:, None]
-    return mix(hashes.view(np.uint64) + mix(salts + np.uint64(1))) % np.uint64(bits)
-
-
 @dataclass
 class BloomCascade:
-    """Bit arrays that encode listed keys and false positives by turns."""
-
-    levels: list[tuple[int, np.ndarray]] = field(default_factory=list)
+    """Bloom filters that encode listed keys and false positives by turns."""
 
-    def passes(self, hashes: np.ndarray, level: int) -> np.ndarray:
-        bits, data = self.levels[level]
-        places = _places(hashes, level, bits)
-        return ((data[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
+    levels: list[BloomFilter] = field(default_factory=list)
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """A key is listed if the first array that stops it has an odd place, counted from zero, or none does and their number is odd."""
         stopped = np.full(len(hashes), len(self.levels))
         open_ = np.arange(len(hashes))
-        for level in range(len(self.levels)):
-            passed = self.passes(hashes[open_], level)
+        for level, bloom in enumerate(self.levels):
+            passed = bloom.passes(hashes[open_])
             stopped[open_[~passed]] = level
             open_ = open_[passed]
         return stopped % 2 == 1
 
     @property
     def size(self) -> int:
-        return sum(len(data) for _, data in self.levels)
+        return sum(len(bloom.data) for bloom in self.levels)
 
 
 def build_cascade(keys: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> BloomCascade | None:
@@ -87,27 +74,14 @@ def build_cascade(keys: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> BloomC
     cascade = BloomCascade()
     encoded, other = keys.where("listed").select("hash"), keys.where("not listed").select("hash")
     while (count := encoded.count()):
-        bits, level = max(64, BITS_PER_KEY * count), len(cascade.levels)
-        if bits // 8 > max_bytes:
+        if BloomFilter.size(count) // 8 > max_bytes:
             return None
+        cascade.levels.append(BloomFilter.build(encoded, count, salt=len(cascade.levels)))
+        shared = spark.sparkContext.broadcast(cascade.levels[-1])
 
-        def set_bits(batches: Iterator[pa.RecordBatch], level=level, bits=bits) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places = np.unique(_places(batch["hash"].to_numpy(), level, bits))
-                byte, at = np.unique(places >> np.uint64(3), return_index=True)
-                if len(byte):
-                    value = np.bitwise_or.reduceat(np.left_shift(1, (places & np.uint64(7)).astype(np.int32)), at)
-                    yield pa.RecordBatch.from_pydict({"byte": byte.astype(np.int64), "value": value.astype(np.int32)})
-
-        parts = encoded.mapInArrow(set_bits, "byte long, value int").groupBy("byte").agg(F.bit_or("value").alias("value")).toArrow()
-        data = np.zeros(-(-bits // 8), np.uint8)
-        data[parts["byte"].to_numpy()] = parts["value"].to_numpy()
-        cascade.levels.append((bits, data))
-        shared = spark.sparkContext.broadcast(cascade)
-
-        def false_positives(batches: Iterator[pa.RecordBatch], level=level, shared=shared) -> Iterator[pa.RecordBatch]:
+        def false_positives(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(shared.value.passes(batch["hash"].to_numpy(), level)))
+                yield batch.filter(pa.array(shared.value.passes(batch["hash"].to_numpy())))
 
         encoded, other = materialize(other.mapInArrow(false_positives, "hash long"), "false-positives"), encoded
     return cascade
