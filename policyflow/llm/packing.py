@@ -9,6 +9,7 @@ cut over the sequences with the most room, so all sequences end up full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +19,61 @@ from pyspark.sql import DataFrame
 from policyflow.llm.words import slices, split_words
 from policyflow.shipping import ship_package
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
-_LOADED: dict[str, object] = {}
+KNOWN_WORDS = 300_000
+_LOADED: dict[str, WordTokenizer] = {}
 
 
-def token_ids(texts: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each followed by ``end_id``, and the texts' offsets.
+class WordTokenizer:
+    """Token ids of single words, by the parts of a tokenizer that drops white space.
 
-    The tokenizer never joins characters across white space, so each distinct
-    word is tokenised once.
+    The tokenizer never joins characters across white space, so words can be
+    handled one by one.  Many are normalised and split in one call, and each
+    distinct piece goes through the model once.  Ids of recent words are kept.
     """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def _plain(self, words: list[str]) -> list[tuple[int, ...]] | None:
+        """Ids of words without special tokens and without white space of any kind."""
+        text = self.whole.normalizer.normalize_str(" ".join(words))
+        if text.count(" ") != len(words) - 1:
+            return None
+        ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
+        pieces = self.whole.pre_tokenizer.pre_tokenize_str(text)
+        owner = np.searchsorted(ends, [at for _, (at, _) in pieces], "right").tolist()
+        ids = {piece: [t.id for t in self.whole.model.tokenize(piece)] for piece in {piece for piece, _ in pieces}}
+        found: list[list[int]] = [[] for _ in words]
+        for at, (piece, _) in zip(owner, pieces):
+            found[at] += ids[piece]
+        return [tuple(x) for x in found]
+
+    def encode(self, words: list[str]) -> list[tuple[int, ...]]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if len(w.split()) == 1 and not any(s in w for s in self.special)]
+        for at in range(0, len(plain), 10_000):
+            part = plain[at : at + 10_000]
+            self.known.update(zip(part, self._plain(part) or ()))
+        for word in new:
+            if word not in self.known:
+                self.known[word] = tuple(self.whole.encode(word, add_special_tokens=False).ids)
+        return [self.known[w] for w in words]
+
+
+def token_ids(texts: pa.Array, tokenizer: WordTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each followed by ``end_id``, and the texts' offsets."""
     words = split_words(texts)
-    encoded = [x.ids for x in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    encoded.append([end_id])
+    encoded = [*tokenizer.encode(words.dictionary.to_pylist()), (end_id,)]
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    pool = np.fromiter((i for ids in encoded for i in ids), np.uint32, sizes.sum())
+    pool = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
     codes, offsets = words.with_end(np.arange(len(encoded)), len(encoded) - 1)
     size, begin = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
     edges = np.concatenate([[0], np.cumsum(size)])
@@ -83,10 +123,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         if tokenizer_path not in _LOADED:
-            _LOADED[tokenizer_path] = Tokenizer.from_str(shared.value)
+            _LOADED[tokenizer_path] = WordTokenizer(shared.value)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
