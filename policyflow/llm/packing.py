@@ -21,7 +21,7 @@ from policyflow.shipping import ship_package
 
 SLICE_BYTES = 4 << 20
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
 _LOADED: dict[str, WordTokenizer] = {}
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policyflow.llm.words import slices
+from policyflow.llm.words import free_memory, slices
 from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
@@ -54,6 +54,7 @@ def write_blocks(rows: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) ->
 
 
 def read_block(payload: bytes | pa.Scalar) -> pa.RecordBatch:
+    free_memory()
     data = payload.as_buffer() if isinstance(payload, pa.Scalar) else payload
     return pa.ipc.open_stream(data).read_all().combine_chunks().to_batches()[0]
 
@@ -116,6 +117,7 @@ def answer(asked: DataFrame, combine: Callable[[np.ndarray, dict[str, np.ndarray
     """
 
     def of_shard(table: pa.Table) -> pa.Table:
+        free_memory()
         parts = [unpack_sorted(x) for x in table["keys"].to_pylist()]
         edges = np.cumsum([0, *map(len, parts)])
         found = combine(np.concatenate(parts),
@@ -136,6 +138,7 @@ def with_answers(blocks: DataFrame, answers: DataFrame, names: list[str],
     """Bring each block together with its answers, in the order of the keys it sent."""
 
     def of_block(left: pa.Table, right: pa.Table) -> pa.Table:
+        free_memory()
         right = right.sort_by("shard")
         given = {n: np.concatenate([np.empty(0, np.uint64), *(unpack_numbers(x) for x in right[n].to_pylist() if x)])
                  for n in names}

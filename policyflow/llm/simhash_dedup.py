@@ -29,7 +29,7 @@ from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
 SEED = 42
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 LEAF_PAIRS = 64
 FRONTIER = 1 << 16
 
