@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # White space removed from both ends of text: space, tab, newline, vertical tab, form feed, return.
 _EDGE_SPACE = " \t\n\x0b\x0c\r"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -334,35 +334,15 @@ def dedupe_vehicle_terms_latest_month(terms: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- approximate reports
 
-# Estimates below this many distinct vehicles are replaced by an exact count.
-EXACT_BELOW = 1000
-DISTINCT_RSD = 0.01
+# A theta sketch of 2^14 entries is exact up to that many values and within about 1% beyond.
+SKETCH_SIZE_LOG2 = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_vehicles_by_branch(terms: DataFrame) -> DataFrame:
-    """Distinct vehicles per branch: a HyperLogLog++ sketch, made exact for small branches.
-
-    The sketch is a fixed-size partial aggregate per branch.  Branches whose
-    estimate is small are recounted exactly from (branch, vehicle) pairs of
-    those branches only, so small counts carry no estimation error.
-    """
-    estimates = terms.groupBy("cleaned_new_branch_name").agg(
-        F.approx_count_distinct("corrected_chassis_no", DISTINCT_RSD).alias("estimate")
-    )
-    small = estimates.filter(F.col("estimate") < EXACT_BELOW).select("cleaned_new_branch_name")
-    exact = (
-        terms.join(small, terms["cleaned_new_branch_name"].eqNullSafe(small["cleaned_new_branch_name"]), "left_semi")
-        .groupBy("cleaned_new_branch_name")
-        .agg(F.countDistinct("corrected_chassis_no").alias("exact"))
-    )
-    joined = estimates.join(
-        exact, estimates["cleaned_new_branch_name"].eqNullSafe(exact["cleaned_new_branch_name"]), "left"
-    )
-    return joined.select(
-        estimates["cleaned_new_branch_name"],
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("vehicles"),
-    )
+    """Distinct vehicles per branch from one theta sketch each, merged from partial sketches."""
+    sketch = F.theta_sketch_agg("corrected_chassis_no", SKETCH_SIZE_LOG2)
+    return terms.groupBy("cleaned_new_branch_name").agg(F.theta_sketch_estimate(sketch).alias("vehicles"))
 
 
 def approx_premium_quantiles_by_branch(terms: DataFrame) -> DataFrame:

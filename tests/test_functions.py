@@ -70,6 +70,7 @@ def test_headers():
     assert normalize_header("Sum Insured (INR)") == "sum_insured_inr"
     assert normalize_header("Policy  Start Date") == "policy__start_date"
     assert dedupe_names(["a", "a", "a_1"]) == ["a", "a_1", "a_1_1"]
+    assert label_raw_headers(["a", "a.1", "a"]) == ["a", "a.1", "a.2"]
     assert label_raw_headers(["Remarks", "Remarks", None, "Remarks.1"]) == [
         "Remarks", "Remarks.1", "Unnamed: 2", "Remarks.1.1",
     ]
