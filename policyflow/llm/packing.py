@@ -8,6 +8,7 @@ cut over the sequences with the most room, so all sequences end up full.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from itertools import chain
 
@@ -58,7 +59,9 @@ class WordTokenizer:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        plain = [w for w in new if len(w.split()) == 1 and not any(s in w for s in self.special)]
+        text = " ".join(new)
+        special = [s for s in self.special if s in text]
+        plain = [w for w in new if len(w.split()) == 1 and not (special and any(s in w for s in special))]
         for at in range(0, len(plain), 10_000):
             part = plain[at : at + 10_000]
             self.known.update(zip(part, self._plain(part) or ()))
@@ -125,6 +128,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _LOADED:
             _LOADED[tokenizer_path] = WordTokenizer(shared.value)
+        # The many small tuples of known words hold no cycles, so looking for some is wasted time.
+        gc.disable()
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -138,6 +143,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
                     "doc_tokens": lengths[document], "sequence_id": place + sequence, "offset": offset,
                 })
                 sequence += int(place.max(initial=-1)) + 1
+        gc.enable()
 
     return documents.select("doc_id", "text").mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
