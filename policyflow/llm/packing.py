@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from policyflow.llm.words import slices, split_words
 from policyflow.shipping import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_200_000
 _LOADED: dict[str, WordTokenizer] = {}
 
 
