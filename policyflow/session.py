@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for zone-less
 # timestamps, adaptive execution for skewed keys and small shuffles.
@@ -60,16 +64,39 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
-def materialize(df, label: str):
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` writes inside the block when the block ends.
+
+    For jobs that store their result themselves: nothing that reads the
+    written tables may be used afterwards.
+    """
+    written: list[str] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for target in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(target)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where a plan fans out into several branches: the input is computed
     once, later stages read columnar files with pruning, and a lost executor
-    re-reads the files instead of recomputing the lineage.
+    re-reads the files instead of recomputing the lineage.  With
+    ``partition_by``, a filter on that column reads only the matching files.
     """
-    import uuid
-
     spark = df.sparkSession
     target = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(target)
-    return spark.read.parquet(target)
+    written = _temporary.get()
+    if written is not None:
+        written.append(target)
+    df.write.parquet(target, partitionBy=partition_by)
+    return (spark.read.schema(df.schema) if partition_by else spark.read).parquet(target)
