@@ -50,13 +50,16 @@ def add_history_links(terms: DataFrame) -> DataFrame:
 
     ``next_start``, ``gap_to_next`` (days from this end to the next start),
     ``prev_policy_no``, ``gap_from_prev`` and ``linked`` (never null), plus
-    ``_owner`` and the ``_part`` of the balanced range partitioning.
+    ``_owner`` and the ``_part`` of the balanced range partitioning.  All
+    columns of ``terms`` are written once on the way, so pass only those
+    needed; without ``policy_no`` there is no ``prev_policy_no``.
     """
+    number = ["policy_no"] if "policy_no" in terms.columns else []
     df = with_neighbours(
         terms.withColumn("_owner", owner_key()),
         HISTORY_KEYS,
         TERM_ORDER,
-        ["policy_no", "policy_start_date", "policy_end_date"],
+        [*number, "policy_start_date", "policy_end_date"],
     )
     df = df.withColumnsRenamed(
         {"next_policy_start_date": "next_start", "prev_policy_end_date": "prev_row_end"}

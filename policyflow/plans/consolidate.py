@@ -31,28 +31,32 @@ from policyflow.operators.dedupe import ascending_nulls_last, descending_nulls_l
 from policyflow.operators.quality import REASON
 from policyflow.operators.schema import FILE_SOURCE, ensure_columns
 from policyflow.plans.terms import chassis_key, merged_policy_key
-from policyflow.session import materialize
+from policyflow.session import materialize, temporary_tables
+from policyflow.sources.tables import write_rejects, write_table
 
 BLANK_CHASSIS = "chassis no is blank"
 DUPLICATE_VEHICLE_TERM = "Duplicate vehicle term"
 DUPLICATE_POLICY_TERM = "Duplicate policy term"
 
-# Feed rank in the merged row id: merged id = rank * 2^40 + feed row id.
-FEED_RANK = {"base": 0, "pr": 1}
-ROW_ID_STRIDE = 1 << 40
+# Added to the row ids of the base feed: its merged ids are negative, so they
+# never meet those of the PR feed and come first in every order.
+BASE_ID_SHIFT = 1 - (1 << 63)
 
 
 def append_cleaned_feeds(base_kept: DataFrame, pr_kept: DataFrame) -> DataFrame:
     """``UNION ALL`` of the columns both feeds share, plus ``file_source`` and ``booked``.
 
-    Column order and types follow the base feed; ``row_id`` becomes unique
-    across feeds by prefixing the feed's rank.
+    Column order and types follow the base feed.  ``feed_row_id`` keeps the
+    feed's own id; ``row_id`` is unique across feeds, negative for base rows.
     """
     frames = {}
     for feed, df in (("base", base_kept), ("pr", pr_kept)):
         df = df if "file_source" in df.columns else df.withColumn("file_source", F.lit(FILE_SOURCE[feed]))
         df = ensure_columns(df, {"booked": "string"})
-        frames[feed] = df.withColumn("row_id", F.col("row_id") + F.lit(FEED_RANK[feed] * ROW_ID_STRIDE))
+        own = F.col("row_id").cast("long")
+        frames[feed] = df.withColumns(
+            {"feed_row_id": own, "row_id": own + F.lit(BASE_ID_SHIFT) if feed == "base" else own}
+        )
     shared = [c for c in frames["base"].columns if c in set(frames["pr"].columns)]
     types = dict(frames["base"].dtypes)
     base_part = frames["base"].select(*shared)
@@ -64,14 +68,15 @@ def repair_identifiers(df: DataFrame, repair: bool = True) -> DataFrame:
     """Longest model per registration and, with ``repair``, longest chassis and engine per (registration, model)."""
     models = resolution.canonical_models(
         df.select("row_id", "cleaned_veh_reg_no", "cleaned_model")
-    ).select("cleaned_veh_reg_no", F.col("canonical_model"))
-    out = df.join(models, "cleaned_veh_reg_no", "left").withColumn(
+    ).select("cleaned_veh_reg_no", F.col("canonical_model"), F.lit(0).alias("_spread"))
+    spread = resolution.spread_unregistered(df)
+    out = spread.join(models, ["cleaned_veh_reg_no", "_spread"], "left").withColumn(
         "cleaned_model",
         F.when(
             resolution.registered(F.col("cleaned_veh_reg_no")) & (F.col("canonical_model") != ""),
             F.col("canonical_model"),
         ).otherwise(F.col("cleaned_model")),
-    ).drop("canonical_model")
+    ).drop("canonical_model", "_spread")
     return resolution.repair_vehicle_ids(out) if repair else out
 
 
@@ -93,7 +98,7 @@ def consolidate_policies(
         }
     )
     usable = materialize(usable, "merged-terms")
-    names = resolution.correct_insured_names(usable)
+    names = materialize(resolution.correct_insured_names(usable), "corrected-names")
     usable = usable.join(names, "row_id")
     keys = resolution.correct_vehicle_keys(usable)
     usable = materialize(usable.join(keys, "row_id").withColumn("chassis_key", chassis_key()), "resolved-terms")
@@ -120,3 +125,17 @@ def consolidate_policies(
     kept = tagged.filter(F.col(REASON).isNull()).drop(REASON)
     rejected = tagged.filter(F.col(REASON).isNotNull()).unionByName(rejected_blank, allowMissingColumns=True)
     return kept, rejected
+
+
+def write_consolidated_terms(
+    base_kept: DataFrame, pr_kept: DataFrame, target: str, rejects_target: str, run_time: str, **options
+) -> None:
+    """Replace ``target`` with the merged terms and ``rejects_target`` with the dropped rows.
+
+    Dropped rows carry their reason and ``pipeline_run_time``.  ``options`` go
+    to ``consolidate_policies``.
+    """
+    with temporary_tables(base_kept.sparkSession):
+        kept, rejected = consolidate_policies(base_kept, pr_kept, **options)
+        write_table(kept, target)
+        write_rejects(rejected, rejects_target, run_time)

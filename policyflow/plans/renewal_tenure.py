@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from policyflow.operators import identity, renewals, tenure
 from policyflow.operators.renewals import DEFAULT_AS_OF
+from policyflow.session import temporary_tables
 
 
 def renewals_and_tenure(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, reset_on_lapse: bool = True) -> DataFrame:
@@ -58,5 +59,6 @@ def write_renewals_and_tenure(terms: DataFrame, target: str, as_of: dt.datetime
     """Replace ``target`` with the renewal and tenure table; writes nothing for empty input."""
     if terms.isEmpty():
         return False
-    renewals_and_tenure(terms, as_of).write.mode("overwrite").parquet(target)
+    with temporary_tables(terms.sparkSession):
+        renewals_and_tenure(terms, as_of).write.mode("overwrite").parquet(target)
     return True

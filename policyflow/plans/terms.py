@@ -25,37 +25,43 @@ UPCOMING_DAYS = 60
 # ------------------------------------------------------------- renewals
 
 
+def histories(terms: DataFrame, *more: str) -> DataFrame:
+    """The columns that order renewal histories, plus ``more``: all that these reports write and shuffle."""
+    return terms.select("row_id", "corrected_chassis_no", "corrected_name", "policy_start_date", "policy_end_date", *more)
+
+
 def renewal_status(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return renewals.add_renewal_status(terms, as_of).select(
+    return renewals.add_renewal_status(histories(terms), as_of).select(
         "row_id", "renewed_flag", "renewed_policy_date", "policy_renew_days_difference"
     )
 
 
 def renewal_links(terms: DataFrame) -> DataFrame:
-    return renewals.add_old_policy(terms).select("row_id", "old_policy_no")
+    return renewals.add_old_policy(histories(terms, "policy_no")).select("row_id", "old_policy_no")
 
 
 def renewal_chain_roots(terms: DataFrame) -> DataFrame:
-    return renewals.add_chain_roots(terms).select("row_id", "initial_policy_no")
+    return renewals.add_chain_roots(histories(terms, "policy_no")).select("row_id", "initial_policy_no")
 
 
 def renewal_chain_roots_as_written(terms: DataFrame) -> DataFrame:
-    return renewals.add_chain_roots_as_written(terms).select("row_id", "initial_policy_no")
+    return renewals.add_chain_roots_as_written(histories(terms, "policy_no")).select("row_id", "initial_policy_no")
 
 
 def renewal_chain_lengths(terms: DataFrame) -> DataFrame:
-    return renewals.renewal_chain_lengths(terms)
+    return renewals.renewal_chain_lengths(histories(terms, "policy_no"))
 
 
 def renewal_counts_by_year(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    flagged = renewals.add_renewal_status(terms, as_of).filter(F.col("policy_start_date").isNotNull())
+    flagged = renewals.add_renewal_status(histories(terms), as_of).filter(F.col("policy_start_date").isNotNull())
     return flagged.groupBy(F.year("policy_start_date").cast("int").alias("start_year"), "renewed_flag").agg(
         F.count(F.lit(1)).alias("terms")
     )
 
 
 def renewal_rate_by_branch_year(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    ended = renewals.add_renewal_status(terms, as_of).filter(F.col("renewed_flag").isin(0, 1))
+    flagged = renewals.add_renewal_status(histories(terms, "cleaned_new_branch_name"), as_of)
+    ended = flagged.filter(F.col("renewed_flag").isin(0, 1))
     return (
         ended.groupBy("cleaned_new_branch_name", F.year("policy_start_date").cast("int").alias("start_year"))
         .agg(
@@ -67,7 +73,7 @@ def renewal_rate_by_branch_year(terms: DataFrame, as_of: dt.datetime = DEFAULT_A
 
 
 def lapsed_policies(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    flagged = renewals.add_renewal_status(terms, as_of)
+    flagged = renewals.add_renewal_status(histories(terms, "policy_no"), as_of)
     return flagged.filter((F.col("renewed_flag") == 0) & F.col("policy_end_date").isNotNull()).select(
         "row_id", "policy_no", "corrected_chassis_no", "corrected_name", "policy_end_date", "next_start"
     )
@@ -76,7 +82,7 @@ def lapsed_policies(terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Dat
 def upcoming_renewals(
     terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, horizon_days: int = UPCOMING_DAYS
 ) -> DataFrame:
-    flagged = renewals.add_renewal_status(terms, as_of)
+    flagged = renewals.add_renewal_status(histories(terms, "policy_no", "cleaned_new_branch_name"), as_of)
     start = F.lit(as_of).cast("timestamp_ntz")
     stop = F.lit(as_of + dt.timedelta(days=horizon_days)).cast("timestamp_ntz")
     return flagged.filter(
@@ -92,7 +98,7 @@ def upcoming_renewals(
 
 
 def renewal_gap_distribution(terms: DataFrame) -> DataFrame:
-    linked = renewals.add_history_links(terms)
+    linked = renewals.add_history_links(histories(terms))
     return (
         linked.filter(F.col("gap_to_next").isNotNull())
         .groupBy(F.col("gap_to_next").cast("int").alias("gap_days"))
@@ -160,7 +166,7 @@ def policy_tenure(terms: DataFrame) -> DataFrame:
 
 def customers(terms: DataFrame) -> DataFrame:
     """Terms with the unified ``customer_id`` (and inherited ``corrected_name``)."""
-    return identity.unify_customer_ids(terms)
+    return identity.unify_customer_ids(histories(terms, "cleaned_new_branch_name"))
 
 
 def yearly_customer_coverage(terms: DataFrame) -> DataFrame:
@@ -227,11 +233,11 @@ def assign_customer_ids(terms: DataFrame) -> DataFrame:
 
 
 def inherit_identity(terms: DataFrame) -> DataFrame:
-    return identity.inherit_identity(terms).select("row_id", "customer_id", "corrected_name")
+    return identity.inherit_identity(histories(terms, "cleaned_new_branch_name")).select("row_id", "customer_id", "corrected_name")
 
 
 def unify_customer_ids(terms: DataFrame) -> DataFrame:
-    return identity.unify_customer_ids(terms).select("row_id", "customer_id", "corrected_name")
+    return identity.unify_customer_ids(histories(terms, "cleaned_new_branch_name")).select("row_id", "customer_id", "corrected_name")
 
 
 # ------------------------------------------------------------- resolution
