@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
 from policyflow.plans import base_feed, consolidate, pr_feed, renewal_tenure
+from policyflow.plans.terms import renewal_counts_by_year
+from policyflow.session import checkpoint_dir
 from policyflow.sources import tables
 
 
@@ -45,3 +50,70 @@ def test_merge_and_renewals_chain(spark, data_dir, scratch):
     for column in ["customer_id", "renewed_flag", "initial_policy_no", "customer_tenure", "New Customers"]:
         assert column in facts.columns
     assert renewal_tenure.write_renewals_and_tenure(terms.limit(0), f"{scratch}/facts") is False
+
+
+# Made-up terms: (row id, registration, model, chassis, engine, owner, policy number, start).
+MERGE_COLUMNS = (
+    "row_id long, cleaned_veh_reg_no string, cleaned_model string, cleaned_chassis_no string, "
+    "cleaned_engine_no string, cleaned_insured_name string, policy_no string, month string, "
+    "policy_start_date timestamp_ntz, policy_end_date timestamp_ntz"
+)
+
+
+def merge_row(row_id, reg, model, chassis, engine, owner, policy_no, year):
+    end = dt.datetime(9999, 12, 31) if year == 2023 else dt.datetime(year + 1, 1, 1)
+    return row_id, reg, model, chassis, engine, owner, policy_no, "Apr 21", dt.datetime(year, 1, 1), end
+
+
+def merge_inputs(spark):
+    far = 1 << 40
+    base = [
+        merge_row(far + 7, "ka05", "swift", "chassis0001", "eng1", "asha traders", "1", 2020),
+        merge_row(8, "ka05", "swiftvx", "chassis00", "engine01", "asha trader", "2", 2021),
+        merge_row(9, "new", "swift", "other", "e9", "ravi", "3", 2020),
+        merge_row(10, None, None, "", "e9", "ravi", "4", 2020),
+    ]
+    pr = [
+        merge_row(7, "ka05", "swift", "chassis0001", "engine01", "asha traders", "1", 2020),
+        merge_row(far + 8, "new", "swiftvx", "another", None, "mina", "5", 2023),
+    ]
+    return spark.createDataFrame(base, MERGE_COLUMNS), spark.createDataFrame(pr, MERGE_COLUMNS)
+
+
+def test_merge_repairs_identifiers_and_logs_dropped_rows(spark, scratch):
+    base, pr = merge_inputs(spark)
+    before = set(os.listdir(checkpoint_dir(spark).removeprefix("file:")))
+    consolidate.write_consolidated_terms(base, pr, f"{scratch}/terms", f"{scratch}/dropped", "2024-01-01 00:00:00")
+    assert set(os.listdir(checkpoint_dir(spark).removeprefix("file:"))) == before
+    kept = {r.policy_no: r for r in spark.read.parquet(f"{scratch}/terms").collect()}
+    assert {n: (r.cleaned_model, r.cleaned_chassis_engine_no, r.corrected_name) for n, r in kept.items()} == {
+        "1": ("swiftvx", "chassis0001_engine01", "asha traders"),
+        "2": ("swiftvx", "chassis0001_engine01", "asha traders"),
+        "3": ("swift", "other_e9", "ravi"),
+        "5": ("swiftvx", "another_", "mina"),
+    }
+    # Of two equal terms the base feed's stays, however large its row id is.
+    assert kept["1"].feed_row_id == (1 << 40) + 7
+    dropped = spark.read.parquet(f"{scratch}/dropped").collect()
+    assert {(r.policy_no, r.feed_row_id, r.removal_reason, r.pipeline_run_time) for r in dropped} == {
+        ("4", 10, "chassis no is blank", "2024-01-01 00:00:00"),
+        ("1", 7, "Duplicate vehicle term", "2024-01-01 00:00:00"),
+    }
+
+
+def test_merge_options(spark):
+    base, pr = merge_inputs(spark)
+    kept, _ = consolidate.consolidate_policies(base, pr, repair=False, prefer="latest_month")
+    keys = {r.policy_no: r.cleaned_chassis_engine_no for r in kept.collect()}
+    assert keys["2"] == "chassis00_engine01" and keys["3"] == "other_e9"
+
+
+def test_renewal_counts_write_only_their_columns(spark, data_dir):
+    terms = spark.read.parquet(f"{data_dir}/sf0.001/policy_terms.parquet")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    renewal_counts_by_year(terms)
+    (written,) = set(os.listdir(folder)) - before
+    assert set(spark.read.parquet(f"{folder}/{written}").columns) == {
+        "row_id", "corrected_chassis_no", "corrected_name", "policy_start_date", "policy_end_date", "_owner", "_part",
+    }
