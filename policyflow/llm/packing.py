@@ -8,9 +8,9 @@ cut over the sequences with the most room, so all sequences end up full.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from policyflow.shipping import ship_package
 SLICE_BYTES = 8 << 20
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
 KNOWN_WORDS = 1_200_000
+CALL_WORDS = 2_000
 _LOADED: dict[str, WordTokenizer] = {}
 
 
@@ -31,7 +32,8 @@ class WordTokenizer:
 
     The tokenizer never joins characters across white space, so words can be
     handled one by one.  Many are normalised and split in one call, and each
-    distinct piece goes through the model once.  Ids of recent words are kept.
+    distinct piece goes through the model once.  The ids of recent words are
+    kept, one word after the other.
     """
 
     def __init__(self, definition: str):
@@ -39,48 +41,54 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.forget()
 
-    def _plain(self, words: list[str]) -> list[tuple[int, ...]] | None:
-        """Ids of words without special tokens and without white space of any kind."""
-        text = self.whole.normalizer.normalize_str(" ".join(words))
-        if text.count(" ") != len(words) - 1:
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _together(self, words: list[str]) -> pa.ListArray | None:
+        """Ids of each word; None if a word holds a special token or white space of another kind."""
+        joined = " ".join(words)
+        text = self.whole.normalizer.normalize_str(joined)
+        if text.count(" ") != len(words) - 1 or any(s in joined for s in self.special):
             return None
-        ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
-        pieces = self.whole.pre_tokenizer.pre_tokenize_str(text)
-        owner = np.searchsorted(ends, [at for _, (at, _) in pieces], "right").tolist()
-        ids = {piece: [t.id for t in self.whole.model.tokenize(piece)] for piece in {piece for piece, _ in pieces}}
-        found: list[list[int]] = [[] for _ in words]
-        for at, (piece, _) in zip(owner, pieces):
-            found[at] += ids[piece]
-        return [tuple(x) for x in found]
-
-    def encode(self, words: list[str]) -> list[tuple[int, ...]]:
+        ends = np.cumsum(np.fromiter(map(len, text.split(" ")), np.int64, len(words)) + 1)
+        pieces, spans = zip(*self.whole.pre_tokenizer.pre_tokenize_str(text))
+        tokenize = self.whole.model.tokenize
+        ids = {piece: [t.id for t in tokenize(piece)] for piece in set(pieces)}
+        found = [ids[piece] for piece in pieces]
+        edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        begins = np.fromiter(map(itemgetter(0), spans), np.int64, len(spans))
+        offsets = edges[np.searchsorted(begins, np.concatenate([[0], ends]))]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chain.from_iterable(found), pa.uint32()))
+
+    def _encode(self, words: list[str]) -> pa.ListArray:
+        together = self._together(words)
+        if together is None:
+            alone = [self.whole.encode(word, add_special_tokens=False).ids for word in words]
+            return pa.array(alone, pa.list_(pa.uint32()))
+        return together
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where each word stands among the known ones; new words are encoded first."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.forget()
         new = [w for w in words if w not in self.known]
-        text = " ".join(new)
-        special = [s for s in self.special if s in text]
-        plain = [w for w in new if len(w.split()) == 1 and not (special and any(s in w for s in special))]
-        for at in range(0, len(plain), 10_000):
-            part = plain[at : at + 10_000]
-            self.known.update(zip(part, self._plain(part) or ()))
-        for word in new:
-            if word not in self.known:
-                self.known[word] = tuple(self.whole.encode(word, add_special_tokens=False).ids)
-        return [self.known[w] for w in words]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        parts = [self._encode(new[at : at + CALL_WORDS]) for at in range(0, len(new), CALL_WORDS)]
+        self.ids = pa.concat_arrays([self.ids, *parts])
+        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
 
 
 def token_ids(texts: pa.Array, tokenizer: WordTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the texts' offsets."""
     words = split_words(texts)
-    encoded = [*tokenizer.encode(words.dictionary.to_pylist()), (end_id,)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    pool = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
-    codes, offsets = words.with_end(np.arange(len(encoded)), len(encoded) - 1)
-    size, begin = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
-    edges = np.concatenate([[0], np.cumsum(size)])
-    return pool[np.arange(edges[-1]) + np.repeat(begin - edges[:-1], size)], edges[offsets]
+    places = tokenizer.places(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    ids = pa.concat_arrays([tokenizer.ids, pa.array([[end_id]], tokenizer.ids.type)])
+    codes, offsets = words.with_end(places, len(ids) - 1)
+    found = ids.take(pa.array(codes))
+    return found.flatten().to_numpy(), found.offsets.to_numpy()[offsets].astype(np.int64)
 
 
 def balanced_pieces(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -128,8 +136,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _LOADED:
             _LOADED[tokenizer_path] = WordTokenizer(shared.value)
-        # The many small tuples of known words hold no cycles, so looking for some is wasted time.
-        gc.disable()
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -143,7 +149,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
                     "doc_tokens": lengths[document], "sequence_id": place + sequence, "offset": offset,
                 })
                 sequence += int(place.max(initial=-1)) + 1
-        gc.enable()
 
     return documents.select("doc_id", "text").mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
