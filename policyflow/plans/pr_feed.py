@@ -124,6 +124,12 @@ def latest_issue_winners(prepared: DataFrame) -> DataFrame:
     )
 
 
+def add_tax(df: DataFrame, kept: Column) -> DataFrame:
+    """Tax and total payable of the rows that ``kept`` names; null for all others."""
+    df = df.withColumn("gst", F.when(kept, F.col("net_premium") * F.lit(GST_RATE)))
+    return df.withColumn("total_premium_payable", F.when(kept, F.col("net_premium") + F.col("gst")))
+
+
 def tag_pr_feed(staged: DataFrame) -> DataFrame:
     """All canonical columns with parsed values, tax columns and ``removal_reason``."""
     prepared = prepare_pr_rows(staged)
@@ -132,10 +138,7 @@ def tag_pr_feed(staged: DataFrame) -> DataFrame:
         REASON,
         F.coalesce(F.col("_local_reason"), F.when(~F.col("_key_winner"), F.lit(DUPLICATE_KEY))),
     )
-    gst = F.col("net_premium") * F.lit(GST_RATE)
-    kept = F.col(REASON).isNull()
-    df = df.withColumns({"gst": F.when(kept, gst)})
-    df = df.withColumn("total_premium_payable", F.when(kept, F.col("net_premium") + F.col("gst")))
+    df = add_tax(df, F.col(REASON).isNull())
     return df.drop("_local_reason", "_key_winner")
 
 

@@ -31,7 +31,7 @@ from policyflow.operators.dedupe import fingerprint
 from policyflow.operators.quality import KEPT, REASON
 from policyflow.plans import base_feed as base
 from policyflow.plans import pr_feed as pr
-from policyflow.streaming.ledger import read_ledger, write_batch
+from policyflow.streaming.ledger import ledger_path, read_ledger, write_batch
 
 FP_SCHEMA = StructType(
     [
@@ -159,12 +159,14 @@ BEST_SCHEMA = StructType(
 
 
 def pr_cleaning_batch(state_dir: str):
-    """``foreachBatch`` function keeping the PR row ledger and the per-key best rows."""
+    """``foreachBatch`` function keeping outcomes, cleaned rows and the best row per key of each batch."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prepared = pr.prepare_pr_rows(batch).select(*ROW_SCHEMA.fieldNames()).persist()
+        prepared = pr.prepare_pr_rows(batch).persist()
         try:
-            write_batch(prepared, state_dir, "rows", batch_id)
+            write_batch(prepared.select(*ROW_SCHEMA.fieldNames()), state_dir, "rows", batch_id)
+            passed = prepared.filter(F.col("_local_reason").isNull()).drop("_local_reason")
+            write_batch(passed, state_dir, "passed", batch_id)
             best = pr.latest_issue_winners(prepared).select(
                 "policy_key", "row_id", "policy_issue_date", F.col("policy_issue_date").isNotNull().alias("_has_issue")
             )
@@ -175,14 +177,16 @@ def pr_cleaning_batch(state_dir: str):
     return process
 
 
+def _current_winners(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The row that each policy key keeps, judged over everything received so far."""
+    best = read_ledger(spark, state_dir, "best", BEST_SCHEMA)
+    return best.groupBy("policy_key").agg(F.max_by("row_id", pr.issue_order()).alias("row_id")).select("row_id")
+
+
 def pr_cleaning_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current outcome of every PR row received so far (``removal_reason`` null when kept)."""
     rows = read_ledger(spark, state_dir, "rows", ROW_SCHEMA).drop("batch_id")
-    best = read_ledger(spark, state_dir, "best", BEST_SCHEMA)
-    order = pr.issue_order()
-    winners = best.groupBy("policy_key").agg(F.max_by("row_id", order).alias("row_id")).select(
-        "row_id", F.lit(True).alias("_winner")
-    )
+    winners = _current_winners(spark, state_dir).withColumn("_winner", F.lit(True))
     tagged = rows.join(winners, "row_id", "left")
     reason = F.coalesce(
         F.col("_local_reason"),
@@ -192,8 +196,14 @@ def pr_cleaning_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def processed_pr_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Row ids of the processed PR table: exactly the rows currently kept."""
-    return pr_cleaning_outcomes(spark, state_dir).filter(F.col(REASON).isNull()).select("row_id")
+    """The processed PR table: the cleaned rows that are kept as of the last batch.
+
+    Holds the same rows and columns as the table that the batch job writes.
+    A row displaced by a later issue leaves it without any file being
+    rewritten.  The stream must have finished at least one batch.
+    """
+    passed = spark.read.parquet(ledger_path(state_dir, "passed")).drop("batch_id")
+    return pr.add_tax(passed.join(_current_winners(spark, state_dir), "row_id", "left_semi"), F.lit(True))
 
 
 def start_pr_cleaning_stream(
