@@ -10,6 +10,11 @@ keeps most others from being sent.
 
 A text is rejected if its perplexity lies above a high quantile of what trusted
 texts of its language have that the model was not trained on.
+
+A few toxic words in ordinary prose barely move the perplexity.  So a second
+model learns from toxic texts how likely each word is to continue one, and a
+text's toxicity is the largest log ratio of that chance to the trusted model's
+among its words.  It has a limit per language of the same kind.
 """
 
 from __future__ import annotations
@@ -59,8 +64,8 @@ def _discount(count: Column, by: list[float]) -> Column:
     return F.when(count == 1, by[0]).when(count == 2, by[1]).otherwise(by[2])
 
 
-def train_pair_model(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """Model of the column ``text``: (word, value), (key, value) of seen pairs, and the value of unknown words."""
+def _count_pairs(texts: DataFrame, label: str) -> DataFrame:
+    """How often each pair of words stands in the column ``text``: (key, before, word, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,62 +78,102 @@ def train_pair_model(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
                     "key": keys.view(np.int64), "before": before[lead].view(np.int64), "word": tokens[lead].view(np.int64),
                     "n": np.bincount(at, minlength=len(keys))})
 
-    pairs = materialize(texts.select("text").mapInArrow(count, "key long, before long, word long, n long")
-                        .groupBy("key", "before", "word").agg(F.sum("n").alias("n")), "trusted-pairs")
+    return materialize(texts.select("text").mapInArrow(count, "key long, before long, word long, n long")
+                       .groupBy("key", "before", "word").agg(F.sum("n").alias("n")), label)
+
+
+def _word_shares(pairs: DataFrame) -> tuple[DataFrame, float, int]:
+    """Discounted chance of each word to continue a text whatever stands before it, (word, share), what is left for all words, and their number.
+
+    A share follows the number of different words before a word.
+    """
+    types = pairs.groupBy("word").agg(F.count("*").alias("types"))
+    by = _discounts(types, "types")
+    n_words, n_types, held = types.agg(F.count("*"), F.sum("types"), F.sum(_discount(F.col("types"), by))).first()
+    share = (F.col("types") - _discount(F.col("types"), by)) / (n_types or 1)
+    return types.select("word", share.alias("share")), (held or 0) / (n_types or 1), n_words
+
+
+def train_pair_model(texts: DataFrame) -> tuple[DataFrame, DataFrame, float, float]:
+    """Model of the column ``text``: (word, value, share), (key, value) of seen pairs, the value of unknown words, and what the shares leave."""
+    pairs = _count_pairs(texts, "trusted-pairs")
     by = _discounts(pairs, "n")
     contexts = pairs.groupBy(F.col("before").alias("word")).agg(
         F.sum("n").alias("total"), F.sum(_discount(F.col("n"), by)).alias("held"))
-    # A word's own probability follows the number of different words before it.
-    types = pairs.groupBy("word").agg(F.count("*").alias("types"))
-    by_types = _discounts(types, "types")
-    n_words, n_types, held = types.agg(F.count("*"), F.sum("types"), F.sum(_discount(F.col("types"), by_types))).first()
+    shares, left, n_words = _word_shares(pairs)
     if not n_words:
-        return pairs.selectExpr("word", "0D AS value"), pairs.selectExpr("key", "0D AS value"), 0.0
-    unknown = held / n_types / (n_words + 1)
-    single = (F.col("types") - _discount(F.col("types"), by_types)) / n_types + unknown
-    words = materialize(types.join(contexts, "word").select("word", single.alias("single"), (F.col("held") / F.col("total")).alias("back"), "total"),
+        return pairs.selectExpr("word", "0D AS value", "0D AS share"), pairs.selectExpr("key", "0D AS value"), 0.0, 0.0
+    unknown = left / (n_words + 1)
+    single = F.col("share") + unknown
+    words = materialize(shares.join(contexts, "word").select("word", "share", single.alias("single"), (F.col("held") / F.col("total")).alias("back"), "total"),
                         "trusted-words")
     after = words.select("word", "single")
     ahead = words.select(F.col("word").alias("before"), "back", "total")
     seen = (F.col("n") - _discount(F.col("n"), by)) / F.col("total") / (F.col("back") * F.col("single"))
-    return (words.select("word", F.log(F.col("single") * F.col("back")).alias("value")),
-            pairs.join(after, "word").join(ahead, "before").select("key", F.log1p(seen).alias("value")), float(np.log(unknown)))
+    return (words.select("word", F.log(F.col("single") * F.col("back")).alias("value"), "share"),
+            pairs.join(after, "word").join(ahead, "before").select("key", F.log1p(seen).alias("value")), float(np.log(unknown)), left)
 
 
-def judge_quality(documents: DataFrame, trusted: DataFrame, model_texts: int = 6000, quantile: float = 0.995) -> DataFrame:
-    """Return (doc_id, lang, n_tokens, perplexity, threshold, keep), one row per input row.
+def _with_toxicity(words: DataFrame, left: float, texts: DataFrame) -> tuple[DataFrame, float]:
+    """Add ``toxicity`` to the words of the trusted model, and the words that only toxic texts hold; also that of unknown words.
 
-    ``trusted`` lists the ``doc_id`` of trusted documents.  The model learns from
-    at most about ``model_texts`` of them, chosen by a hash; the rest set the
-    threshold of their language.  A language without such texts takes the
-    threshold of all.  Texts without words are not kept.  Without trusted texts
-    every other text is kept.  Equal perplexities get equal verdicts.
+    Both models spread what their shares leave over the words of both, so that
+    the size of a model's own vocabulary does not count.  Without toxic or
+    trusted texts the toxicity is zero for all words.
+    """
+    toxic, toxic_left, n_toxic = _word_shares(_count_pairs(texts, "toxic-pairs"))
+    if not n_toxic or not left:
+        return words.select("word", "value", F.lit(0.0).alias("toxicity")), 0.0
+    both = materialize(words.join(toxic.withColumnRenamed("share", "toxic_share"), "word", "full"), "rated-words")
+    n_words = both.count() + 1
+    chance = lambda share, left: F.coalesce(share, F.lit(0.0)) + left / n_words
+    toxicity = F.log(chance("toxic_share", toxic_left) / chance("share", left))
+    value = F.coalesce("value", F.lit(float("nan")))
+    return both.select("word", value.alias("value"), toxicity.alias("toxicity")), float(np.log(toxic_left / left))
+
+
+def judge_quality(documents: DataFrame, trusted: DataFrame, toxic: DataFrame, model_texts: int = 6000, quantile: float = 0.995,
+                  toxic_quantile: float = 0.99) -> DataFrame:
+    """Return (doc_id, lang, n_tokens, perplexity, threshold, toxicity, toxicity_limit, keep), one row per input row.
+
+    ``trusted`` lists the ``doc_id`` of trusted documents, ``toxic`` that of toxic
+    ones.  Each model learns from at most about ``model_texts`` of them, chosen by
+    a hash; the other trusted ones set the limits of their language: ``quantile``
+    of their perplexities and ``toxic_quantile`` of their toxicities.  A language
+    without such texts takes the limits of all.  Texts above a limit and texts
+    without words are not kept.  Without trusted texts every other text is kept,
+    and without toxic ones only the perplexity counts.  Equal figures get equal
+    verdicts.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
-    share = min(0.8, model_texts / max(1, trusted.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("quality model")), F.lit(1_000_000)) < int(share * 1_000_000)
-    words, pairs, unknown = train_pair_model(documents.join(F.broadcast(trusted.where(chosen)), "doc_id").select("text"))
+    trusted, toxic = (ids.select("doc_id").where("doc_id is not null").distinct() for ids in (trusted, toxic))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("quality model")), F.lit(1_000_000))
+    chosen = place < int(min(0.8, model_texts / max(1, trusted.count())) * 1_000_000)
+    toxic = toxic.where(place < int(min(1.0, model_texts / max(1, toxic.count())) * 1_000_000))
+    words, pairs, unknown, left = train_pair_model(documents.join(F.broadcast(trusted.where(chosen)), "doc_id").select("text"))
+    words, unknown_toxicity = _with_toxicity(words, left, documents.join(F.broadcast(toxic), "doc_id").select("text"))
     table = words.toArrow().sort_by("word")
     pairs = materialize(pairs, "pair-model")
     seen = BloomFilter.build(pairs.select("key"), pairs.count())
-    shared = spark.sparkContext.broadcast((table["word"].to_numpy(), table["value"].to_numpy(), seen))
+    shared = spark.sparkContext.broadcast((*(table[c].to_numpy() for c in ("word", "value", "toxicity")), seen))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ask_schema = "shard int, slice long, keys binary, times binary, texts binary, rows binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per shard the slice's distinct pairs of known words and the texts that hold them; the slice's own figures go along once."""
-        known, values, seen = shared.value
+        known, values, toxicities, seen = shared.value
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 before, tokens, offsets = word_pairs(part["text"])
-                value, hit = np.full(len(tokens), unknown), np.zeros(len(tokens), bool)
+                value, hit, toxicity = np.full(len(tokens), unknown), np.zeros(len(tokens), bool), np.full(len(tokens), unknown_toxicity)
                 if len(known):
                     found, at = distinct(tokens)
                     place = np.minimum(np.searchsorted(known, found.view(np.int64)), len(known) - 1)
                     same = known[place] == found.view(np.int64)
+                    toxicity = np.where(same, toxicities[place], unknown_toxicity)[at]
+                    same &= ~np.isnan(values[place])
                     value, hit = np.where(same, values[place], unknown)[at], same[at]
                 base = np.add.reduceat(value, offsets[:-1])
                 both = hit.copy()
@@ -140,7 +185,8 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, model_texts: int = 6
                 order = np.argsort(keys)
                 keys, text = keys[order], text[order]
                 lead = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-                own = pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "lang": part["lang"], "n_tokens": np.diff(offsets), "base": base})
+                own = pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "lang": part["lang"], "n_tokens": np.diff(offsets), "base": base,
+                                                  "toxicity": np.maximum.reduceat(toxicity, offsets[:-1])})
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, own.schema) as writer:
                     writer.write_batch(own)
@@ -181,19 +227,21 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, model_texts: int = 6
         for part in table["sums"].to_pylist():
             part = np.frombuffer(part, "<f4")
             total[: len(part)] += part
-        return rows.select(["doc_id", "lang", "n_tokens"]).append_column("perplexity", pa.array(np.exp(-total / rows["n_tokens"].to_numpy())))
+        return rows.select(["doc_id", "lang", "n_tokens", "toxicity"]).append_column(
+            "perplexity", pa.array(np.exp(-total / rows["n_tokens"].to_numpy())))
 
     asked = documents.select("doc_id", "lang", "text").mapInArrow(ask, ask_schema)
     # The same division of the keys as in ask().
     model = pairs.withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 33) * shards, 31).cast("int"))
     scored = materialize(
         asked.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(join_shard, "slice long, sums binary, rows binary")
-        .groupBy("slice").applyInArrow(add_up, "doc_id long, lang string, n_tokens long, perplexity double"), "perplexities")
+        .groupBy("slice").applyInArrow(add_up, "doc_id long, lang string, n_tokens long, toxicity double, perplexity double"), "perplexities")
     held_back = scored.join(trusted.where(~chosen), "doc_id", "left_semi").where("n_tokens > 1")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    overall = held_back.agg(limit).first()[0]
-    limits = held_back.where("lang is not null").groupBy("lang").agg(limit.alias("threshold"))
-    threshold = F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf")))
-    return scored.join(limits, "lang", "left").select(
-        "doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"),
-        ((F.col("n_tokens") > 1) & (F.col("perplexity") <= threshold)).alias("keep"))
+    limits = [F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"),
+              F.percentile_approx("toxicity", toxic_quantile, 10_000).alias("toxicity_limit")]
+    overall = held_back.agg(*limits).first()
+    own = held_back.where("lang is not null").groupBy("lang").agg(*limits)
+    threshold, toxicity_limit = (F.coalesce(c, F.lit(overall[c]).cast("double"), F.lit(float("inf"))) for c in ("threshold", "toxicity_limit"))
+    return scored.join(own, "lang", "left").select(
+        "doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"), "toxicity", toxicity_limit.alias("toxicity_limit"),
+        ((F.col("n_tokens") > 1) & (F.col("perplexity") <= threshold) & (F.col("toxicity") <= toxicity_limit)).alias("keep"))

@@ -89,6 +89,6 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document under a model of documents labelled good, and whether it is kept."""
+    """Perplexity of every document under a model of documents labelled good, its toxicity, and whether it is kept."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return judge_quality(_documents(spark, folder), labels.where("quality = 1 and toxic = 0"))
+    return judge_quality(_documents(spark, folder), labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1"))

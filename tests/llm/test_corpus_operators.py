@@ -182,17 +182,33 @@ def test_nearest_vectors_match_brute_force(spark):
 def test_quality_model_rejects_scrambled_text(spark, documents):
     noise = spark.createDataFrame([(900 + i, " ".join(f"z{i}q{k}" for k in range(50)), "xx", "b") for i in range(5)], SCHEMA)
     trusted = documents.where("doc_id < 60").select("doc_id")
-    got = {r.doc_id: r.keep for r in judge_quality(documents.union(noise), trusted).collect()}
+    got = {r.doc_id: r.keep for r in judge_quality(documents.union(noise), trusted, trusted.limit(0)).collect()}
     assert not any(got[900 + i] for i in range(5)) and not got[60]
     # Some six unseen texts set a language's limit, so about one text in seven may lie above it.
     assert sum(got[i] for i in range(60)) >= 45
 
 
+def test_few_toxic_words_in_ordinary_prose_are_rejected(spark):
+    # Invented words, made up for the test; "grux" and "vark" stand for insults.
+    rng = random.Random(8)
+    ordinary = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        words = rng.choices(ordinary, k=150)
+        if i >= 500:
+            words[rng.randrange(150)] = rng.choice(["grux", "vark"])
+        rows.append((i, " ".join(words), "xx", "b"))
+    texts = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r.keep for r in judge_quality(texts, texts.where("doc_id < 400"), texts.where("doc_id between 500 and 549")).collect()}
+    assert not any(got[i] for i in range(550, 600))
+    assert sum(got[i] for i in range(400, 500)) >= 90
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     results = [score_texts(none, F.lit(True), F.lit(False)), remove_repeated_passages(none), near_copy_components(none), pack_documents(none, path),
-               recognize_licenses(none), nearest_vectors(vectors, F.lit(True)), judge_quality(none, none),
+               recognize_licenses(none), nearest_vectors(vectors, F.lit(True)), judge_quality(none, none, none),
                mark_benchmark_items(none, spark.createDataFrame([], "item_id long, text string"), ["doc_id"])]
     assert all(r.isEmpty() for r in results)
