@@ -2,8 +2,10 @@
 
 Each vector is cut in two halves, and each half is assigned to the nearest of
 ``centroids`` centroids; the pair is the vector's cell.  A query walks the
-centroid pairs by their summed distance, with a heap, until the cells seen hold
-enough candidates, and the candidates are ranked by their exact inner product.
+centroid pairs, with a heap, by the inner product that the better vectors of the
+cell may reach, until the cells seen hold enough candidates.  These are ranked
+by their exact inner product.  Distance would miss long vectors, which may be
+the best matches and yet lie far away.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from policyflow.shipping import ship_package
 
 GROUP_ROWS = 20_000
 BAND = 16
+# So many standard deviations above its centroid's score a cell is rated.
+LEAD = 2.0
 
 
 def usable(vector: Column) -> Column:
@@ -51,8 +55,21 @@ def train_centroids(points: np.ndarray, count: int, rounds: int = 12) -> np.ndar
     return centers
 
 
-def cells_by_distance(first: np.ndarray, second: np.ndarray, filled: np.ndarray, enough: int) -> list[tuple[int, int]]:
-    """Centroid pairs by rising summed distance until their cells hold ``enough`` vectors."""
+def spreads(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Standard deviation, along one direction, of the points that belong to each centroid."""
+    distances = _distances(points, centers)
+    at, size = distances.argmin(1), max(1, points.shape[1])
+    squares = np.bincount(at, np.maximum(distances.min(1), 0), len(centers))
+    return np.sqrt(squares / np.maximum(np.bincount(at, minlength=len(centers)), 1) / size)
+
+
+def costs(queries: np.ndarray, centers: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Negative inner product that the better vectors of each centroid may reach with each query."""
+    return -(queries @ centers.T + LEAD * np.linalg.norm(queries, axis=1)[:, None] * spread)
+
+
+def cells_by_cost(first: np.ndarray, second: np.ndarray, filled: np.ndarray, enough: int) -> list[tuple[int, int]]:
+    """Centroid pairs by rising summed cost until their cells hold ``enough`` vectors."""
     rows, columns = np.argsort(first), np.argsort(second)
     heap, found, held = [(first[rows[0]] + second[columns[0]], 0, 0)], [], 0
     while heap and held < enough:
@@ -107,7 +124,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
     in double precision, ties go to the smaller id.  A query looks at cells until
     they hold ``candidates`` vectors or ``share`` of all, whichever is more; the
     defaults find nine of ten true neighbours even among vectors without any
-    clusters, and clustered ones need far less.
+    clusters and of very different lengths, and clustered ones need far less.
     Centroids are fitted on at most ``sample`` vectors; every vector is indexed.
     Rows without an id, vectors that are null, zero or not finite, and vectors of
     another length than most take no part.  Pairs of repeated ids appear once.
@@ -125,6 +142,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
     half = widths.width // 2
     points = _matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()["embedding"])
     centers = [train_centroids(points[:, :half], centroids), train_centroids(points[:, half:], centroids)]
+    spread = [spreads(points[:, :half], centers[0]), spreads(points[:, half:], centers[1])]
     n_second = len(centers[1])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +169,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
             if not batch.num_rows:
                 continue
             matrix = _matrix(batch["embedding"])
-            first, second = _distances(matrix[:, :half], centers[0]), _distances(matrix[:, half:], centers[1])
+            first, second = costs(matrix[:, :half], centers[0], spread[0]), costs(matrix[:, half:], centers[1], spread[1])
             at, band, part, wanted = [], [], [], []
             for i in range(len(matrix)):
                 cells: dict[int, np.ndarray] = {}
-                for r, c in cells_by_distance(first[i], second[i], filled, enough):
+                for r, c in cells_by_cost(first[i], second[i], filled, enough):
                     cells.setdefault(r // BAND, np.zeros(BAND * n_second, bool))[r % BAND * n_second + c] = True
                 for b, mask in cells.items():
                     for p in range(parts[b]):

@@ -179,6 +179,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert [r[:3] for r in sorted(map(tuple, got))] == [r[:3] for r in want]
 
 
+def test_long_vectors_are_found(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(6000, 32)) * np.exp(0.6 * rng.normal(size=(6000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 100 == 0, k=10, centroids=32, candidates=0).collect()}
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
+    want = {(q * 100, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_quality_model_rejects_scrambled_text(spark, documents):
     noise = spark.createDataFrame([(900 + i, " ".join(f"z{i}q{k}" for k in range(50)), "xx", "b") for i in range(5)], SCHEMA)
     trusted = documents.where("doc_id < 60").select("doc_id")
