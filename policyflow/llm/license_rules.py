@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Identifiers of known licence sentences, each with its normalised wording.
+# Identifiers of known licence sentences, each with its normalised wording. What a colon or semicolon parts stands separately.
 SENTENCES = {
     "apache-short": "licensed under the apache license version 2 0",
     "apache-grant": "licensed under the apache license version 2 0 the license",
@@ -28,11 +28,10 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
                   "of the software",
     "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-                "license as published by the free software foundation either version 3 of the license or at your option any later "
-                "version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the "
-                    "implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-free": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
+                "free software foundation either version 3 of the license or at your option any later version",
+    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "cc-by-nc-4-short": "licensed under cc by nc 4 0",
     "cc-by-4-short": "licensed under cc by 4 0",
     "cc-by-sa-4-short": "licensed under cc by sa 4 0",
@@ -55,7 +54,7 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("GPL-3.0-only", ["gpl3-short"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty", "gpl-implied"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-short"]),
     ("CC-BY-4.0", ["cc-by-4-short"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-short"]),

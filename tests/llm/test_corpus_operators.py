@@ -124,6 +124,64 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {1: (["mit-short"], ["MIT"]), 2: ([], []), 3: ([], []), 4: (["mit-notice"], []), 5: ([], [])}
 
 
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+SHORT_NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT license."), ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("All rights reserved", "All rights reserved."),
+]
+
+
+def test_licences_are_recognised_by_their_original_notices(spark):
+    notices = [*NOTICES.items(), *SHORT_NOTICES]
+    texts = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in recognize_licenses(texts).collect()}
+    assert [name for i, (name, _) in enumerate(notices) if name not in got[i]] == []
+
+
 def test_benchmark_items_are_found_in_long_texts(spark, documents):
     item = " ".join(f"w{i}" for i in range(40))
     rows = [(1, "ba " * 5000 + item.upper() + "! " + "bo " * 5000), (2, "w1 w2 w3 w4 w5 w6"), (3, None), (4, item[:120])]
