@@ -27,9 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = near_copy_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near copies, keep one row: that with the smallest id, rows without an id last.
+
+    Ids may be missing or repeated, so rows get keys of their own, written first to stay the same.
+    """
+    keyed = materialize(docs.withColumn("_row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_copy_components(keyed.select(F.col("_row_key").alias("doc_id"), "text")).selectExpr("doc_id AS _row_key", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key"))
+    kept = keyed.select("_row_key", "doc_id").join(groups, "_row_key").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first._row_key"), "_row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

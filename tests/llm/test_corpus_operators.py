@@ -117,6 +117,16 @@ def test_languages_are_told_apart(documents):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_near_copy_stage_keeps_one_row_of_each_group(spark):
+    from corpus_pipeline import keep_one_of_near_copies
+
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (5, texts[3]), (4, texts[3]), (None, texts[3])]
+    got = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, texts[0]), (None, texts[1]), (None, texts[2]), (4, texts[3])], key=str)
+
+
 def test_licences_need_their_sentences_in_order(spark):
     notice = "The above copyright notice and this permission notice shall be included in\nall copies or substantial portions of the Software."
     rows = [(1, "Words here\nReleased under the MIT License.\nMore."), (2, None), (3, "A license to thrill."), (4, notice), (5, "")]
