@@ -26,6 +26,8 @@ ORDER = 5
 SLICE_BYTES = 4 << 20
 SETTLED = 100
 UNDETERMINED = "und"
+# Share of held-back texts that set the limits; those above may carry a wrong label.
+CALIBRATED = 0.98
 _LETTERS: list[np.ndarray] = []
 
 
@@ -131,7 +133,7 @@ class LanguageModels:
     languages: list[str]
     models: list[CharacterModel]
     usual: np.ndarray
-    excess: float
+    excess: np.ndarray
 
     def surprise(self, bits: np.ndarray, letters: np.ndarray, language: np.ndarray) -> np.ndarray:
         """Bits per letter above what is usual, given more weight up to SETTLED letters."""
@@ -188,25 +190,31 @@ def train_language_models(documents: DataFrame, learning: Column, letters: int =
                 fit = (at >= 0) & (n > 0)
                 yield pa.RecordBatch.from_pydict({"at": at[fit].astype(np.int32), "bits": bits[at[fit], np.flatnonzero(fit)], "n": n[fit]})
 
-    learned = LanguageModels(languages, models, np.zeros(len(models)), np.inf)
+    learned = LanguageModels(languages, models, np.zeros(len(models)), np.full(len(models), np.inf))
     if models:
         seen = check.mapInArrow(measure, "at int, bits double, n double").toPandas()
         for at, own in seen.groupby("at"):
-            learned.usual[at] = np.average(own.bits, weights=own.n)
+            learned.usual[at] = np.quantile(own.bits, 0.5, weights=np.minimum(own.n, SETTLED), method="inverted_cdf")
         if len(seen):
-            learned.excess = max(0.0, learned.surprise(seen.bits.values, seen.n.values, seen["at"].values).max())
+            # The common limit is the least, for languages with few held-back texts.
+            seen["surprise"] = learned.surprise(seen.bits.values, seen.n.values, seen["at"].values)
+            learned.excess[:] = max(0.0, np.quantile(seen.surprise, CALIBRATED, method="lower"))
+            for at, own in seen.groupby("at"):
+                learned.excess[at] = max(learned.excess[at], np.quantile(own.surprise, CALIBRATED, method="lower"))
     return learned
 
 
-def identify_languages(documents: DataFrame, learned: LanguageModels, keep: list[str], slack: float = 2.0) -> DataFrame:
+def identify_languages(documents: DataFrame, learned: LanguageModels, keep: list[str], slack: float = 12.0) -> DataFrame:
     """Return the columns ``keep`` of ``documents`` with lang_pred, lang_score and lang_rejected.
 
     Columns of these names are replaced.  ``lang_pred`` is ``und`` for a text
     without letters, or if nothing was learned; such texts are rejected.  A text
     is also rejected if its bits per letter exceed what is usual for the
-    language by more than ``slack`` times the largest excess that held-back
-    texts of any language showed; short texts may exceed it by more.  ``lang_score`` compares
-    the languages, from 0 to 1.  Equal fits go to the first language by name.
+    language by more than ``slack`` times the excess that nearly all held-back
+    texts of the language stay below.  A few wrong labels do not lift that, and
+    ``slack`` leaves room for the rare odd text in a known language.  Short texts
+    may exceed it by more.  ``lang_score`` compares the languages, from 0
+    to 1.  Equal fits go to the first language by name.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -225,7 +233,7 @@ def identify_languages(documents: DataFrame, learned: LanguageModels, keep: list
                     best = bits.argmin(axis=0)
                     least = bits.min(axis=0)
                     score = 1 / np.exp((least - bits) * np.minimum(n, 50)).sum(axis=0)
-                    reject = know.surprise(least, n, best) > slack * know.excess
+                    reject = know.surprise(least, n, best) > slack * know.excess[best]
                     blank = n == 0
                 else:
                     best, score, reject = np.zeros(part.num_rows, int), np.zeros(part.num_rows), np.ones(part.num_rows, bool)

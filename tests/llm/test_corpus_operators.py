@@ -117,6 +117,19 @@ def test_languages_are_told_apart(documents):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_wrong_labels_do_not_lift_the_rejection_limit(spark):
+    # Invented words; the Cyrillic texts carry a wrong label on purpose.
+    rng = random.Random(4)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 7)))
+    ordinary = [word("abcdeiou") for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(ordinary, k=60)), "xx", "b") for i in range(1000)]
+    rows += [(1000 + i, " ".join(word("абвгдежзиклмнопрст") for _ in range(60)), "xx", "b") for i in range(10)]
+    texts = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r.lang_rejected for r in identify_languages(texts, train_language_models(texts, F.lit(True)), ["doc_id"]).collect()}
+    assert all(got[i] for i in range(1000, 1010))
+    assert sum(got[i] for i in range(1000)) <= 5
+
+
 def test_near_copy_stage_keeps_one_row_of_each_group(spark):
     from corpus_pipeline import keep_one_of_near_copies
 
