@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.decontamination import mark_benchmark_items
+from policyflow.llm.exact_dedup import exact_copies
 from policyflow.llm.language_id import identify_languages, train_language_models
 from policyflow.llm.license_rules import recognize_licenses
 from policyflow.llm.lm_scoring import score_texts
@@ -92,3 +93,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of documents labelled good, its toxicity, and whether it is kept."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return judge_quality(_documents(spark, folder), labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts each document belongs to; the newest row, with the largest id, stays."""
+    return exact_copies(_documents(spark, folder), F.bitwise_not("doc_id"))
