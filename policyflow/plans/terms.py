@@ -18,6 +18,8 @@ from policyflow.operators import identity, renewals, resolution, tenure
 from policyflow.operators.dedupe import ascending_nulls_last, descending_nulls_last, mark_winners
 from policyflow.operators.renewals import DEFAULT_AS_OF
 from policyflow.operators.segmented import with_neighbours
+from policyflow.operators.similar_names import similar_pairs
+from policyflow.session import materialize
 
 UPCOMING_DAYS = 60
 
@@ -263,6 +265,16 @@ def insured_name_similarity(terms: DataFrame) -> DataFrame:
     return terms.select("row_id", similarity("cleaned_insured_name", "corrected_name").alias("score"))
 
 
+def similar_customers(terms: DataFrame, min_score: int = 95) -> DataFrame:
+    """Customers of one branch whose names are nearly the same, with the terms of each."""
+    customers = terms.where("corrected_name <> ''").groupBy("cleaned_new_branch_name", "corrected_name").agg(F.count(F.lit(1)).alias("terms"))
+    customers = materialize(customers.withColumn("id", F.monotonically_increasing_id()), "customers")
+    pairs = similar_pairs(customers.select("id", F.col("cleaned_new_branch_name").alias("scope"), F.col("corrected_name").alias("name")), min_score)
+    a, b = (customers.select(F.col("id").alias(f"id_{side}"), F.col("corrected_name").alias(f"name_{side}"), F.col("terms").alias(f"terms_{side}"),
+                             *branch) for side, branch in (("a", ["cleaned_new_branch_name"]), ("b", [])))
+    return pairs.join(a, "id_a").join(b, "id_b").select("cleaned_new_branch_name", "name_a", "name_b", "score", "terms_a", "terms_b")
+
+
 def month_label_parsing(terms: DataFrame) -> DataFrame:
     return (
         terms.filter(F.col("month").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.plans import base_feed as base
-from policyflow.plans import feeds, terms
+from policyflow.plans import feeds, terms, vehicles
 from policyflow.plans import pr_feed as pr
 from policyflow.sources import workbooks as wb
 
@@ -130,6 +130,10 @@ def cross_feed_duplicate_policies(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def resolve_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.resolve_vehicles(read_table(spark, folder, "base_feed"), read_table(spark, folder, "pr_feed"))
+
+
 # ------------------------------------------------------------ policy terms
 
 
@@ -249,6 +253,10 @@ def insured_name_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return terms.insured_name_similarity(_terms(spark, folder))
 
 
+def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.similar_customers(_terms(spark, folder))
+
+
 def month_label_parsing(spark: SparkSession, folder: str) -> DataFrame:
     return terms.month_label_parsing(_terms(spark, folder))
 
