@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from policyflow.operators.dedupe import ascending_nulls_last
 from policyflow.session import materialize
@@ -161,3 +161,25 @@ def running_last_marked(
     in_first_group = F.col("_carry").isNotNull() & (key_struct == F.col("_first_key"))
     result = F.coalesce(F.col("_running_state"), F.when(in_first_group, F.col("_carry"))).getField("v")
     return joined.withColumn(name, result).drop("_running_state", "_carry", "_first_key")
+
+
+def running_count(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], mark: Column, name: str) -> DataFrame:
+    """``name`` = how many rows at or before each row, within its key, ``mark`` holds for.
+
+    ``ranged`` must come from ``range_partition``/``with_neighbours``.  A count that is still open at the
+    end of a partition is carried into the next one, from one summary row per
+    partition.
+    """
+    window = local_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = ranged.withColumn(name, F.count(F.when(mark, F.lit(1))).over(window))
+    key, sort_key = F.struct(*keys), ascending_nulls_last(*keys, *order)
+    summary = df.groupBy(PART).agg(
+        F.min_by(key, sort_key).alias("first_key"), F.max_by(key, sort_key).alias("last_key"), F.max_by(name, sort_key).alias("counted"))
+    carries, last_key, counted = [], None, 0
+    for row in sorted(summary.collect(), key=lambda r: r[PART]):
+        carried = counted if row["first_key"] == last_key else 0
+        carries.append((row[PART], row["first_key"], carried))
+        last_key, counted = row["last_key"], row["counted"] + (carried if row["first_key"] == row["last_key"] else 0)
+    schema = StructType().add(PART, IntegerType()).add("_first_key", df.select(key.alias("k")).schema["k"].dataType).add("_carried", LongType())
+    carried = F.when(key.eqNullSafe(F.col("_first_key")), F.col("_carried")).otherwise(F.lit(0))
+    return df.join(_edges(df.sparkSession, carries, schema), PART, "left").withColumn(name, F.col(name) + carried).drop("_first_key", "_carried")

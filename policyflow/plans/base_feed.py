@@ -19,15 +19,20 @@ are matched back by ``row_id``.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.functions.dates import as_timestamp
-from policyflow.functions.text import amount_is_valid, parse_amount
+from policyflow.functions.text import amount_is_valid, clean_policy_number, parse_amount
 from policyflow.operators.cleaning import add_identity_columns
 from policyflow.operators.dedupe import fingerprint, first_in_group, mark_winners
 from policyflow.operators.quality import REASON, first_failure, outcome_counts
 from policyflow.operators.schema import BASE_ALIASES, map_columns
+from policyflow.operators.segmented import running_count, with_neighbours
+from policyflow.session import materialize
 
 DUPLICATE_ROW = "Duplicate row"
 INVALID_PREMIUM = "Invalid total_premium_payable"
@@ -178,6 +183,34 @@ def highest_premium_per_policy(base_feed: DataFrame) -> DataFrame:
     )
 
 
+def policy_version_history(base_feed: DataFrame) -> DataFrame:
+    """The versions of each policy: reissues that changed its period or premium, with the dates between which they applied.
+
+    Readable rows are ordered by issue date and ``row_id``; times of day don't count.  A
+    row that differs from the one before it opens a version, also if it returns to
+    earlier values.  Rows are range-partitioned, so the reissues of one policy may
+    spread over several tasks, and the version number is carried across their edges.
+    """
+    canonical = map_columns(base_feed, BASE_ALIASES)
+    types = dict(canonical.dtypes)
+    content = ["policy_start_date", "policy_end_date", "total_premium_payable"]
+    rows = canonical.select(
+        clean_policy_number(F.col("policy_no").cast("string")).alias("policy_no"), "row_id",
+        as_timestamp("policy_issue_date", types["policy_issue_date"]).cast("date").alias("valid_from"),
+        *[as_timestamp(c, types[c]).cast("date").alias(c) for c in content[:2]], parse_amount(content[2]).alias(content[2]),
+    ).where("total_premium_payable > 0").dropna()
+    key, order = ["policy_no"], ["valid_from", "row_id"]
+    rows = with_neighbours(rows, key, order, content)
+    changed = functools.reduce(operator.or_, (F.col(f"prev_{c}") != F.col(c) for c in content))
+    rows = rows.withColumn("opens", ~F.col("_has_prev") | F.coalesce(changed, F.lit(False)))
+    versions = running_count(rows, key, order, F.col("opens"), "version").where("opens").select(
+        "policy_no", F.col("version").cast("int").alias("version"), "row_id", "valid_from", *content)
+    versions = materialize(versions, "policy-versions")
+    following = versions.select("policy_no", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["policy_no", "version"], "left").select(
+        "policy_no", "version", "row_id", "valid_from", "valid_to", *content)
+
+
 def premium_by_branch_year(base_feed: DataFrame) -> DataFrame:
     """Total payable premium of kept base rows per cleaned branch and start year."""
     kept = tag_base_feed(base_feed).filter(F.col(REASON).isNull())

@@ -21,7 +21,7 @@ month in step 6 instead of the first by key and name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from policyflow.functions.dates import parse_month_label
@@ -98,10 +98,11 @@ def consolidate_policies(
         }
     )
     usable = materialize(usable, "merged-terms")
-    names = materialize(resolution.correct_insured_names(usable), "corrected-names")
-    usable = usable.join(names, "row_id")
-    keys = resolution.correct_vehicle_keys(usable)
-    usable = materialize(usable.join(keys, "row_id").withColumn("chassis_key", chassis_key()), "resolved-terms")
+    # Both corrections read a few columns; the wide rows are joined to the result once.
+    names = resolution.correct_insured_names(usable)
+    names = materialize(usable.select("row_id", "cleaned_chassis_engine_no").join(names, "row_id"), "corrected-names")
+    corrected = names.drop("cleaned_chassis_engine_no").join(resolution.correct_vehicle_keys(names), "row_id")
+    usable = materialize(usable.join(corrected, "row_id").withColumn("chassis_key", chassis_key()), "resolved-terms")
 
     if prefer == "latest_month":
         vehicle_order = F.struct(descending_nulls_last("formatted_month"), -F.col("row_id"))
@@ -130,12 +131,28 @@ def consolidate_policies(
 def write_consolidated_terms(
     base_kept: DataFrame, pr_kept: DataFrame, target: str, rejects_target: str, run_time: str, **options
 ) -> None:
-    """Replace ``target`` with the merged terms and ``rejects_target`` with the dropped rows.
+    """``load_merged_terms`` for callers that don't need the counts."""
+    load_merged_terms(base_kept, pr_kept, target, rejects_target, run_time, **options)
 
-    Dropped rows carry their reason and ``pipeline_run_time``.  ``options`` go
-    to ``consolidate_policies``.
+
+OUTCOMES = ["Merged", BLANK_CHASSIS, DUPLICATE_VEHICLE_TERM, DUPLICATE_POLICY_TERM]
+
+
+def load_merged_terms(
+    base_kept: DataFrame, pr_kept: DataFrame, target: str, rejects_target: str, run_time: str, **options
+) -> DataFrame:
+    """Write the merged terms and the log of dropped rows, and return the rows of each outcome.
+
+    Both tables are replaced.  Dropped rows carry their reason and ``pipeline_run_time``.
+    The counts are taken while the tables are written, so they are what is stored.
+    ``options`` go to ``consolidate_policies``.
     """
-    with temporary_tables(base_kept.sparkSession):
+    spark = base_kept.sparkSession
+    merged, dropped = Observation("merged terms"), Observation("dropped terms")
+    with temporary_tables(spark):
         kept, rejected = consolidate_policies(base_kept, pr_kept, **options)
-        write_table(kept, target)
-        write_rejects(rejected, rejects_target, run_time)
+        write_table(kept.observe(merged, F.count(F.lit(1)).alias(OUTCOMES[0])), target)
+        counts = [F.count(F.when(F.col(REASON) == reason, F.lit(1))).alias(reason) for reason in OUTCOMES[1:]]
+        write_rejects(rejected.observe(dropped, *counts), rejects_target, run_time)
+    rows = merged.get | dropped.get
+    return spark.createDataFrame([(outcome, rows[outcome]) for outcome in OUTCOMES], "outcome string, rows long")

@@ -1,16 +1,19 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<query>.sql`` file is one SELECT over views named after the input
-tables.  Tests run it in DuckDB and compare the rows with the Spark query.
+tables.  ``{other_query}`` stands for the rows of another file.  Tests run the SQL
+in DuckDB and compare the rows with the Spark query.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({reference_sql(other[1])})", text)
 
 
 def reference_names() -> list[str]:

@@ -350,6 +350,30 @@ def dedupe_vehicle_terms_latest_month(terms: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------- earned premium
+
+
+def earned_premium_by_month(terms: DataFrame) -> DataFrame:
+    """Net premium spread evenly over the days each term covers, per branch and calendar month.
+
+    A term covers its start date up to the day before its end date; times of day
+    don't count.  Terms of one branch and period are added up before they are spread,
+    so the months multiply the distinct periods, not the terms.
+    """
+    kept = terms.join(_policy_term_winners(terms).select("row_id"), "row_id", "left_semi")
+    premium = F.col("net_premium")
+    periods = kept.where(premium.isNotNull() & ~F.isnan(premium) & (F.abs(premium) < float("inf"))).groupBy(
+        "cleaned_new_branch_name", F.to_date("policy_start_date").alias("start"), F.to_date("policy_end_date").alias("end")
+    ).agg(F.count(F.lit(1)).alias("policies"), F.sum(premium).alias("premium")).where(F.col("end") > F.col("start"))
+    month = F.col("month_start")
+    months = periods.withColumn("month_start", F.explode(F.sequence(
+        F.trunc("start", "month"), F.trunc(F.date_sub("end", 1), "month"), F.expr("interval 1 month"))))
+    days = F.date_diff(F.least("end", F.add_months(month, 1)), F.greatest("start", month))
+    return months.withColumn("days", days).groupBy("cleaned_new_branch_name", "month_start").agg(
+        F.sum("policies").alias("policies"), F.sum(F.col("policies") * F.col("days")).alias("covered_days"),
+        F.sum(F.col("premium") * F.col("days") / F.date_diff("end", "start")).alias("earned_premium"))
+
+
 # ------------------------------------------------------------- approximate reports
 
 # A theta sketch of 2^14 entries is exact up to that many values and within about 1% beyond.

@@ -10,12 +10,15 @@ these wrappers only read the inputs and pick the output columns.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyflow import session
+from policyflow.operators import quality
 from policyflow.plans import base_feed as base
-from policyflow.plans import feeds, terms, vehicles
+from policyflow.plans import consolidate, feeds, reconcile, renewal_scores, terms, vehicles, workbook_policies
 from policyflow.plans import pr_feed as pr
 from policyflow.sources import workbooks as wb
 
@@ -60,6 +63,10 @@ def base_feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return base.base_feed_quality_summary(spark, read_table(spark, folder, "base_feed"))
 
 
+def policy_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return base.policy_version_history(read_table(spark, folder, "base_feed"))
+
+
 def premium_by_branch_year(spark: SparkSession, folder: str) -> DataFrame:
     return base.premium_by_branch_year(read_table(spark, folder, "base_feed"))
 
@@ -130,6 +137,10 @@ def cross_feed_duplicate_policies(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.reconcile_feeds(read_table(spark, folder, "base_feed"), read_table(spark, folder, "pr_feed"))
+
+
 def resolve_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return vehicles.resolve_vehicles(read_table(spark, folder, "base_feed"), read_table(spark, folder, "pr_feed"))
 
@@ -273,6 +284,10 @@ def dedupe_vehicle_terms_latest_month(spark: SparkSession, folder: str) -> DataF
     return terms.dedupe_vehicle_terms_latest_month(_terms(spark, folder))
 
 
+def earned_premium_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.earned_premium_by_month(_terms(spark, folder))
+
+
 def approx_distinct_vehicles_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     return terms.approx_distinct_vehicles_by_branch(_terms(spark, folder))
 
@@ -325,18 +340,33 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return wb.ingest_summary(files, wb.decode_files(files))
 
 
+def load_workbook_policies(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook_policies.workbook_policies(wb.decode_files_once(_files(spark, folder)))
+
+
 # ------------------------------------------------------------ end-to-end jobs
 
 
+def _cleaned_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The kept rows of both feeds, without the empty reason."""
+    tagged = base.tag_base_feed(read_table(spark, folder, "base_feed")), pr.tag_pr_feed(read_table(spark, folder, "pr_feed"))
+    return tuple(quality.kept_rows(rows).drop(quality.REASON) for rows in tagged)
+
+
 def consolidate_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Kept consolidated terms built from both staged feeds: clean, merge, resolve, deduplicate."""
-    from policyflow.plans import consolidate
-    from policyflow.operators.quality import REASON
+    return consolidate.consolidate_policies(*_cleaned_feeds(spark, folder))[0]
+
+
+def load_merged_terms(spark: SparkSession, folder: str, target: str | None = None, rejects_target: str | None = None) -> DataFrame:
+    """Store the merged terms and the log of dropped rows; by default in a new folder beside the checkpoints."""
+    stored = f"{session.checkpoint_dir(spark).rstrip('/')}/merged-{uuid.uuid4().hex}"
+    return consolidate.load_merged_terms(
+        *_cleaned_feeds(spark, folder), target or f"{stored}/terms", rejects_target or f"{stored}/dropped", run_timestamp())
+
 
-    base_kept = base.tag_base_feed(read_table(spark, folder, "base_feed")).filter(F.col(REASON).isNull()).drop(REASON)
-    pr_kept = pr.tag_pr_feed(read_table(spark, folder, "pr_feed")).filter(F.col(REASON).isNull()).drop(REASON)
-    kept, _ = consolidate.consolidate_policies(base_kept, pr_kept)
-    return kept
+def score_upcoming_renewals(spark: SparkSession, folder: str) -> DataFrame:
+    return renewal_scores.score_upcoming_renewals(_terms(spark, folder))
 
 
 def renewals_and_tenure(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -27,6 +28,8 @@ def _norm(value):
         return round(value, 6)
     if isinstance(value, pd.Timestamp):
         return None if pd.isna(value) else value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is dt.date:
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, np.ndarray):
         return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, (list, tuple)):

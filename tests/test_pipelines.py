@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from policyflow import queries
 from policyflow.plans import base_feed, consolidate, pr_feed, renewal_tenure
 from policyflow.plans.terms import renewal_counts_by_year
 from policyflow.session import checkpoint_dir
@@ -101,6 +102,27 @@ def test_merge_repairs_identifiers_and_logs_dropped_rows(spark, scratch):
     }
 
 
+def test_stored_terms_and_log_hold_every_row_once(spark, data_dir, scratch):
+    folder, stored = f"{data_dir}/sf0.01", (f"{scratch}/terms", f"{scratch}/dropped")
+    counts = {r["outcome"]: r["rows"] for r in queries.load_merged_terms(spark, folder, *stored).collect()}
+    assert list(counts) == ["Merged", "chassis no is blank", "Duplicate vehicle term", "Duplicate policy term"]
+    kept, dropped = map(spark.read.parquet, stored)
+    assert counts.pop("Merged") == kept.count()
+    logged = {r["removal_reason"]: r["count"] for r in dropped.groupBy("removal_reason").count().collect()}
+    assert {reason: n for reason, n in counts.items() if n} == logged
+    rows = kept.select("file_source", "feed_row_id").unionAll(dropped.select("file_source", "feed_row_id"))
+    cleaned = {"finalwith_2024_base": queries.clean_base_feed(spark, folder), "processed_pr_24": queries.clean_pr_feed(spark, folder)}
+    inputs = [(source, r["row_id"]) for source, feed in cleaned.items() for r in feed.where("removal_reason is null").collect()]
+    assert sorted(map(tuple, rows.collect())) == sorted(inputs)
+    for key in ("corrected_chassis_no", "policy_no"):
+        assert kept.groupBy(key, "policy_start_date", "policy_end_date").count().where("count > 1").isEmpty()
+    # A rerun replaces both tables, also where nothing is dropped.
+    base, _ = merge_inputs(spark)
+    again = consolidate.load_merged_terms(base.limit(1), base.limit(0), *stored, "2024-01-01 00:00:00")
+    assert [r["rows"] for r in again.collect()] == [1, 0, 0, 0]
+    assert [spark.read.parquet(path).count() for path in stored] == [1, 0]
+
+
 def test_merge_options(spark):
     base, pr = merge_inputs(spark)
     kept, _ = consolidate.consolidate_policies(base, pr, repair=False, prefer="latest_month")

@@ -11,7 +11,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from policyflow.operators.segmented import running_last_marked, with_neighbours
+from policyflow.operators.segmented import running_count, running_last_marked, with_neighbours
 
 
 def make_rows(spark, n=3000, seed=7):
@@ -42,3 +42,12 @@ def test_running_last_marked_matches_window(spark):
     )
     want = df.select("row_id", F.last(F.when(F.col("flag"), F.col("v")), ignorenulls=True).over(w).alias("x"))
     assert sorted(got.select("row_id", "last_v").collect()) == sorted(want.collect())
+
+
+def test_running_count_matches_window(spark):
+    df = make_rows(spark)
+    ranged = with_neighbours(df, ["k"], ["t", "row_id"], ["v"], partitions=23)
+    got = running_count(ranged, ["k"], ["t", "row_id"], F.col("flag"), "n")
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "row_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("row_id", F.count(F.when(F.col("flag"), F.lit(1))).over(w).alias("n"))
+    assert sorted(got.select("row_id", "n").collect()) == sorted(want.collect())
