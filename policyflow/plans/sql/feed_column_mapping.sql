@@ -14,9 +14,7 @@ WITH cols AS (
     ('new_branch_name__2', 'new_branch_name_2', false), ('location', 'new_branch_name_2', false),
     ('office_name', 'new_branch_name_2', true), ('system_channel', 'new_vertical', false),
     ('channel', 'new_vertical', false), ('biztype', 'business_type', false), ('sum_insured', 'vehicle_idv', false),
-    ('total_sum_insured', 'vehicle_idv', false), ('product_name__2', 'product_name_2', false),
-    ('before_gst_add-on_gwp', 'before_gst_add_on_gwp', false), ('add_on_cover_premium', 'before_gst_add_on_gwp', false),
-    ('current_year_ncb_amount', 'ncb_amount', false), ('current_year_ncb_%', 'applicable_discount_with_ncb', false),
+    ('total_sum_insured', 'vehicle_idv', false),
     ('state2', 'state', false)
 )
 SELECT c.feed, c.column_name, coalesce(a.canonical, c.column_name) AS canonical_name

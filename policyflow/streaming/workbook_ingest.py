@@ -7,6 +7,10 @@ after a stop the stream resumes with the files not yet processed; files are
 offered oldest first.  Each micro-batch decodes its files in parallel,
 replaces the staged table of every data sheet, and records the manifest and
 error rows of that batch in per-batch ledgers.
+
+Files of one name claim the same tables.  The greatest path has them in the end,
+whichever file arrives first, as in a batch job over all files; a sheet that loses its
+table, or arrives too late for it, is logged.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from policyflow.sources import workbooks as wb
-from policyflow.streaming.ledger import read_ledger, write_batch
+from policyflow.streaming.ledger import ledger_path, read_ledger, write_batch
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -36,25 +40,36 @@ def workbook_ingest_batch(staging_dir: str, state_dir: str):
     """``foreachBatch`` function loading one batch of landed files."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         files = batch.select("path", "content")
         decoded = wb.decode_files(files).persist()
         try:
-            write_batch(wb.workbook_errors(decoded), state_dir, "errors", batch_id)
-            manifest_df = wb.ingest_manifest(decoded)
-            write_batch(manifest_df, state_dir, "manifest", batch_id)
-            manifest = batch.sparkSession.read.parquet(f"{state_dir}/manifest/batch_id={batch_id}").collect()
-            wb.write_staged_tables(decoded, staging_dir, manifest)
+            write_batch(wb.ingest_manifest(decoded), state_dir, "manifest", batch_id)
+            manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(ledger_path(state_dir, "manifest", batch_id))
+            held = _table_owners(read_ledger(spark, state_dir, "manifest", MANIFEST_SCHEMA, before=batch_id)).select(
+                "table_name", F.col("source_path").alias("held_by"))
+            claims = manifest.join(held, "table_name", "left")
+            late = F.coalesce(F.col("held_by") > F.col("source_path"), F.lit(False))
+            lost = claims.where("held_by is not null").select(F.least("held_by", "source_path").alias("source_path"), wb.replaced_reason().alias("error_kind"))
+            errors = wb.workbook_errors(decoded).unionByName(wb.replaced_sheets(decoded)).unionByName(lost)
+            write_batch(errors, state_dir, "errors", batch_id)
+            wb.write_staged_tables(decoded, staging_dir, claims.where(~late).collect())
         finally:
             decoded.unpersist()
 
     return process
 
 
+def _table_owners(manifest: DataFrame) -> DataFrame:
+    """Of all sheets that claimed a table, the one with the greatest path."""
+    columns = MANIFEST_SCHEMA.fieldNames()
+    last = manifest.groupBy("table_name").agg(F.max_by(F.struct(*columns), F.struct("source_path", "batch_id")).alias("sheet"))
+    return last.select("sheet.*")
+
+
 def ingested_tables(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Manifest of every staged table loaded so far (the latest load of a table wins)."""
-    manifest = read_ledger(spark, state_dir, "manifest", MANIFEST_SCHEMA)
-    latest = manifest.groupBy("table_name").agg(F.max("batch_id").alias("batch_id"))
-    return manifest.join(latest, ["table_name", "batch_id"]).select(*MANIFEST_SCHEMA.fieldNames())
+    """Manifest of every staged table loaded so far."""
+    return _table_owners(read_ledger(spark, state_dir, "manifest", MANIFEST_SCHEMA))
 
 
 def ingest_errors(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import canonical_rows, spark_rows
 from policyflow.plans import base_feed, pr_feed
 from policyflow.sources import workbooks
 from policyflow.streaming import feed_quality, workbook_ingest
+from xlsx_builder import workbook
 
 
 def run_in_halves(spark, table, key, scratch, start):
@@ -61,3 +63,25 @@ def test_workbooks_are_loaded_once(spark, data_dir, scratch):
     errors = workbook_ingest.ingest_errors(spark, f"{scratch}/state")
     assert canonical_rows(spark_rows(errors)) == canonical_rows(
         spark_rows(workbooks.workbook_errors(workbooks.decode_files(table))))
+
+
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_files_of_one_name_end_as_in_a_batch(spark, scratch, arrival):
+    # Made-up files that claim the same tables; one file per batch, in each order.
+    books = [("/in/a/same.xlsx", [("24", [["A"], ["a1"], ["a2"]]), ("Other", [["X"], ["x1"]])]),
+             ("/in/b/same.xlsx", [("24", [["B"], ["b1"]])]), ("/in/c/same.xlsx", [("24", [["C", "D"], ["c1", 2], ["c2", 3], ["c3", 4]])])]
+    files = spark.createDataFrame([(path, workbook(sheets)) for path, sheets in books], "path string, content binary")
+    for at in arrival:
+        files.where(F.col("path") == books[at][0]).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(files.schema).parquet(f"{scratch}/landing")
+        query = workbook_ingest.start_workbook_ingest_stream(stream, f"{scratch}/staged", f"{scratch}/state", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+    batch = workbooks.ingest_workbooks_job(files, f"{scratch}/batch", f"{scratch}/errors")
+    streamed = spark_rows(workbook_ingest.ingested_tables(spark, f"{scratch}/state"))
+    assert canonical_rows(streamed) == canonical_rows([tuple(r) for r in batch])
+    for table in ("same_24", "same_other"):
+        stored, expected = (spark.read.parquet(f"{scratch}/{folder}/{table}") for folder in ("staged", "batch"))
+        assert stored.schema == expected.schema and canonical_rows(spark_rows(stored)) == canonical_rows(spark_rows(expected))
+    logged = {tuple(r) for r in workbook_ingest.ingest_errors(spark, f"{scratch}/state").collect()}
+    assert logged == {(path, "another sheet is loaded as table same_24") for path, _ in books[:2]}
