@@ -9,6 +9,7 @@ from policyflow.functions.text import composite_key
 from policyflow.operators.ordering import dense_rank_values
 from policyflow.operators.renewals import history_sort_key, owner_key
 from policyflow.operators.segmented import with_neighbours
+from policyflow.session import materialize
 
 FIRST_CUSTOMER_ID = 1_000_001
 
@@ -59,18 +60,27 @@ def inherit_identity(terms: DataFrame) -> DataFrame:
     ).drop("_reissue", *helpers)
 
 
+# What customer numbering, inheritance and histories read.
+IDENTITY = ["row_id", "corrected_chassis_no", "corrected_name", "policy_start_date", "policy_end_date", "cleaned_new_branch_name"]
+
+
 def unify_customer_ids(terms: DataFrame) -> DataFrame:
     """Every term of a (vehicle, owner) history takes the customer id of its earliest term.
 
-    The earliest term's id comes from a partial aggregation per history,
-    joined back on the history key.
+    The inherited ids are written once, with the columns they depend on; the earliest
+    term's id comes from a partial aggregation per history, joined back on the
+    history key.  Other columns of ``terms`` are joined to the result by ``row_id``.
     """
-    df = inherit_identity(terms).withColumn("_owner", owner_key())
-    first_ids = df.groupBy("corrected_chassis_no", "_owner").agg(
+    given = [c for c in ("customer_id_base", "customer_id") if c in terms.columns]
+    inherited = inherit_identity(terms.select(*IDENTITY, *given)).withColumn("_owner", owner_key())
+    inherited = materialize(inherited, "inherited-ids")
+    first_ids = inherited.groupBy("corrected_chassis_no", "_owner").agg(
         F.min_by("customer_id", history_sort_key()).alias("_first_customer")
     )
-    return (
-        df.join(first_ids, ["corrected_chassis_no", "_owner"], "left")
+    unified = (
+        inherited.join(first_ids, ["corrected_chassis_no", "_owner"], "left")
         .withColumn("customer_id", F.col("_first_customer"))
         .drop("_first_customer", "_owner")
     )
+    others = [c for c in terms.columns if c not in unified.columns]
+    return unified.join(terms.select("row_id", *others), "row_id") if others else unified

@@ -12,9 +12,9 @@ import pandas as pd
 TABLES = ["base_feed", "pr_feed", "policy_terms", "workbook_files"]
 
 
-def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, folder: str, tables: list[str] = TABLES) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).df()
 

@@ -7,8 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from compare import canonical_rows, duckdb_rows, frame_rows, spark_rows
 from policyflow import queries
 from policyflow.plans import base_feed, consolidate, pr_feed, renewal_tenure
+from policyflow.plans.sql import reference_sql
 from policyflow.plans.terms import renewal_counts_by_year
 from policyflow.session import checkpoint_dir
 from policyflow.sources import tables
@@ -53,6 +55,28 @@ def test_merge_and_renewals_chain(spark, data_dir, scratch):
     assert renewal_tenure.write_renewals_and_tenure(terms.limit(0), f"{scratch}/facts") is False
 
 
+def test_renewal_and_tenure_facts_have_the_values_of_their_reports(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    facts = queries.renewals_and_tenure(spark, folder)
+    rows = {r["row_id"]: r for r in facts.collect()}
+    for report in ("unify_customer_ids", "policy_tenure", "new_customer_flags"):
+        for r in duckdb_rows(reference_sql(report), folder).astype(object).itertuples(index=False):
+            got = rows[r.row_id].asDict()
+            got["new_customers"] = got["New Customers"]
+            assert canonical_rows([tuple(got[c] for c in r._fields)]) == canonical_rows([tuple(r)])
+    # Histories follow the inherited owner names, so their reports are taken over terms that carry these.
+    terms = spark.read.parquet(f"{folder}/policy_terms.parquet").drop("corrected_name").join(facts.select("row_id", "corrected_name"), "row_id")
+    terms.toPandas().to_parquet(f"{scratch}/policy_terms.parquet")
+    for report in ("renewal_status", "renewal_links", "renewal_chain_roots"):
+        expected = duckdb_rows(reference_sql(report), scratch, ["policy_terms"])
+        assert canonical_rows(spark_rows(facts.select(*expected.columns))) == canonical_rows(frame_rows(expected))
+    tenure = {(r.customer_id, r.start_year): (r.cumulative_tenure_months, r.customer_tenure)
+              for r in duckdb_rows(reference_sql("yearly_customer_coverage"), folder).itertuples(index=False)}
+    dated = [r for r in rows.values() if (r["customer_id"], r["start_year"]) in tenure]
+    assert len(dated) > 0.9 * len(rows)
+    assert all((r["cumulative_tenure_months"], r["customer_tenure"]) == tenure[r["customer_id"], r["start_year"]] for r in dated)
+
+
 # Made-up terms: (row id, registration, model, chassis, engine, owner, policy number, start).
 MERGE_COLUMNS = (
     "row_id long, cleaned_veh_reg_no string, cleaned_model string, cleaned_chassis_no string, "
