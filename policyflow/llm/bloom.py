@@ -1,17 +1,12 @@
-"""Bloom filters over 64-bit keys, built by Spark and small enough to send to every task."""
+"""Bloom filters over 64-bit keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from policyflow.llm.words import mix
-from policyflow.shipping import ship_package
 
 HASHES = 5
 BITS_PER_KEY = 8
@@ -32,28 +27,11 @@ class BloomFilter:
         return mix(keys.view(np.uint64) + mix(salts + np.uint64(1))) % np.uint64(bits)
 
     @staticmethod
-    def size(keys: int) -> int:
-        """Bits for a number of keys."""
-        return max(64, BITS_PER_KEY * keys)
-
-    @staticmethod
-    def build(keys: DataFrame, count: int, salt: int = 0) -> BloomFilter:
-        """Build the filter of ``count`` keys in the only column of ``keys`` (long)."""
-        ship_package(keys.sparkSession)
-        bits = BloomFilter.size(count)
-
-        def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places = np.unique(BloomFilter.places(batch.column(0).to_numpy(), bits, salt))
-                byte, at = np.unique(places >> np.uint64(3), return_index=True)
-                if len(byte):
-                    value = np.bitwise_or.reduceat(np.left_shift(1, (places & np.uint64(7)).astype(np.int32)), at)
-                    yield pa.RecordBatch.from_pydict({"byte": byte.astype(np.int64), "value": value.astype(np.int32)})
-
-        parts = keys.mapInArrow(set_bits, "byte long, value int").groupBy("byte").agg(F.bit_or("value").alias("value")).toArrow()
-        data = np.zeros(-(-bits // 8), np.uint8)
-        data[parts["byte"].to_numpy()] = parts["value"].to_numpy()
-        return BloomFilter(bits, salt, data)
+    def build(keys: np.ndarray, salt: int = 0) -> BloomFilter:
+        bits = max(64, BITS_PER_KEY * len(keys))
+        marked = np.zeros(bits, bool)
+        marked[BloomFilter.places(keys, bits, salt)] = True
+        return BloomFilter(bits, salt, np.packbits(marked, bitorder="little"))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         places = self.places(keys, self.bits, self.salt)

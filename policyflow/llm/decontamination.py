@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.llm.words import Words, hash_strings, mix, slices, split_words, window_hashes
+from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
 SLICE_BYTES = 6 << 20
@@ -133,6 +134,8 @@ def mark_benchmark_items(documents: DataFrame, benchmark: DataFrame, keep: list[
     blocks = max(1, -(-total // item_bytes))
     rows = documents.select(*work).withColumn(FOUND, F.array().cast(FOUND_TYPE))
     for block in range(blocks):
+        if block:  # written, so that a task holds one block at a time
+            rows = materialize(rows, "benchmark-pass")
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         texts = own["text"].combine_chunks() if own.num_rows else pa.array([], pa.string())
         index = spark.sparkContext.broadcast(ItemIndex.build(own["item_id"].to_pylist(), texts, size, threshold))

@@ -35,6 +35,8 @@ from policyflow.shipping import ship_package
 
 END = np.uint64(0x5851F42D4C957F2D)
 SLICE_BYTES = 6 << 20
+# Text whose pairs one shard joins with the model's.
+SHARD_BYTES = 64 << 20
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,9 +157,11 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, toxic: DataFrame, mo
     words, unknown_toxicity = _with_toxicity(words, left, documents.join(F.broadcast(toxic), "doc_id").select("text"))
     table = words.toArrow().sort_by("word")
     pairs = materialize(pairs, "pair-model")
-    seen = BloomFilter.build(pairs.select("key"), pairs.count())
+    # The model's texts are a bounded sample, and so are its words and pairs.
+    seen = BloomFilter.build(pairs.select("key").toArrow()["key"].to_numpy())
     shared = spark.sparkContext.broadcast((*(table[c].to_numpy() for c in ("word", "value", "toxicity")), seen))
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // SHARD_BYTES))
     ask_schema = "shard int, slice long, keys binary, times binary, texts binary, rows binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,6 +246,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, toxic: DataFrame, mo
     overall = held_back.agg(*limits).first()
     own = held_back.where("lang is not null").groupBy("lang").agg(*limits)
     threshold, toxicity_limit = (F.coalesce(c, F.lit(overall[c]).cast("double"), F.lit(float("inf"))) for c in ("threshold", "toxicity_limit"))
-    return scored.join(own, "lang", "left").select(
+    # One row per language of the trusted texts.
+    return scored.join(F.broadcast(own), "lang", "left").select(
         "doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"), "toxicity", toxicity_limit.alias("toxicity_limit"),
         ((F.col("n_tokens") > 1) & (F.col("perplexity") <= threshold) & (F.col("toxicity") <= toxicity_limit)).alias("keep"))

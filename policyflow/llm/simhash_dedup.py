@@ -7,13 +7,15 @@ that lies below.
 
 To spread the join, fingerprints meet in groups: two fingerprints within the
 budget of ``max_bits`` agree on one of ``max_bits + 1`` parts of the bits, and
-within the rest again on one of as many smaller parts.  Every task reports the
+within the rest again on one of as many smaller parts, and so on as long as a
+group is large.  Every task reports the
 groups it connects as stars, never as pairs, and the connected components of
 the stars are the result.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.llm.components import components
 from policyflow.llm.words import slices, split_words
+from policyflow.operators.components import connected_components
 from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
@@ -32,6 +34,10 @@ SEED = 42
 SLICE_BYTES = 2 << 20
 LEAF_PAIRS = 64
 FRONTIER = 1 << 16
+# Shingles of a text that are hashed at a time, so that memory doesn't follow the longest text.
+PIECE_SHINGLES = 1 << 18
+# Fingerprints that one task joins; larger groups are split again.
+GROUP_PRINTS = 1 << 17
 
 
 def text_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -43,19 +49,20 @@ def text_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     data = memoryview(pa.concat_arrays([spaced]).buffers()[2] or b"")
     counts = np.where(words.lengths > 0, np.maximum(words.lengths - shingle + 1, 1), 0)
     places = np.concatenate([[0], np.cumsum(counts)])
-    first = np.arange(places[-1]) + np.repeat(words.offsets[:-1] - places[:-1], counts)
-    last = np.minimum(first + shingle, np.repeat(words.offsets[1:], counts))
+    ones = np.zeros((len(counts), 64), np.int64)
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(data[a:b], SEED) for a, b in zip(edges[first].tolist(), (edges[last] - 1).tolist())), np.uint64, len(first)
-    )
-    prints = np.zeros(len(counts), np.uint64)
-    full = np.flatnonzero(counts)
-    if len(full):
+    for begin in range(0, int(places[-1]), PIECE_SHINGLES):
+        end = min(begin + PIECE_SHINGLES, int(places[-1]))
+        cut = np.clip(places, begin, end)
+        held = np.flatnonzero(np.diff(cut))
+        text = np.repeat(held, np.diff(cut)[held])
+        first = np.arange(begin, end) - places[text] + words.offsets[text]
+        last = np.minimum(first + shingle, words.offsets[text + 1])
+        hashes = np.fromiter(
+            (digest(data[a:b], SEED) for a, b in zip(edges[first].tolist(), (edges[last] - 1).tolist())), np.uint64, len(first))
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, places[full], axis=0, dtype=np.int32)
-        prints[full] = np.packbits(2 * ones > counts[full, None], axis=1, bitorder="little").view(np.uint64).ravel()
-    return prints
+        ones[held] += np.add.reduceat(bits, cut[held] - begin, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > counts[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def _hook(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -121,19 +128,27 @@ def trie_components(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return labels
 
 
-def _meeting_keys(print_: F.Column, max_bits: int) -> list[F.Column]:
-    """One key per choice of a part of the bits and a part of the rest."""
-    parts = max_bits + 1
-    keys = []
-    for outer in range(parts):
-        chosen = list(range(64 * outer // parts, 64 * (outer + 1) // parts))
-        rest = [b for b in range(64) if b not in chosen]
-        for inner in range(parts):
-            bits = chosen + rest[len(rest) * inner // parts : len(rest) * (inner + 1) // parts]
-            mask = sum(1 << b for b in bits)
-            mask -= (mask >> 63) << 64
-            keys.append(F.struct(F.lit(outer * parts + inner).alias("part"), print_.bitwiseAND(F.lit(mask)).alias("value")))
-    return keys
+def _narrower(masks: list[int], max_bits: int) -> list[list[int]]:
+    """For each choice of bits that fingerprints agree on, its extensions by one of ``max_bits + 1`` parts of the other bits.
+
+    Two fingerprints within ``max_bits`` that agree on a choice agree on one of its extensions as well.
+    """
+    parts, result = max_bits + 1, []
+    for mask in masks:
+        rest = [bit for bit in range(64) if not mask >> bit & 1]
+        result.append([mask | sum(1 << bit for bit in rest[len(rest) * i // parts : len(rest) * (i + 1) // parts]) for i in range(parts)])
+    return result
+
+
+def _split(groups: DataFrame, masks: list[int], max_bits: int) -> tuple[DataFrame, list[int]]:
+    """Deal the rows of ``groups``, which agree on the bits of ``masks[part]``, to the extensions of that choice."""
+    signed = lambda mask: F.lit(mask - (mask >> 63 << 64))
+    children = _narrower(masks, max_bits)
+    choices = F.array(*[F.array(*[F.struct(F.lit(at * len(c) + i).alias("part"), signed(mask).alias("mask")) for i, mask in enumerate(c)])
+                        for at, c in enumerate(children)])
+    rows = groups.select("print", "node", F.explode(F.element_at(choices, F.col("part") + 1)).alias("choice"))
+    rows = rows.select("print", "node", "choice.part", F.col("print").bitwiseAND(F.col("choice.mask")).alias("value"))
+    return rows, [mask for c in children for mask in c]
 
 
 def near_copy_components(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
@@ -165,12 +180,18 @@ def near_copy_components(documents: DataFrame, shingle: int = 3, max_bits: int =
         linked = labels != np.arange(len(labels))
         return pa.table({"a": node[linked], "b": node[labels[linked]]})
 
-    # A group of one has nothing to join; counting first keeps it out of Python.
-    meeting = nodes.where("node is not null").select(
-        "print", "node", F.explode(F.array(*_meeting_keys(F.col("print"), max_bits))).alias("key"))
-    crowded = meeting.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    links = meeting.join(crowded, "key").groupBy("key").applyInArrow(join, "a long, b long")
-    found = components(links)
+    # Groups shrink with every part they agree on, until at most 2^15 different fingerprints can be in one.
+    groups, masks = _split(nodes.where("node is not null").select("print", "node", F.lit(0).alias("part")), [0], max_bits)
+    links, more = [], True
+    while more:
+        groups, masks = _split(groups, masks, max_bits)
+        # A group of one has nothing to join; counting first keeps it out of Python.
+        sizes = materialize(groups.groupBy("part", "value").agg(F.count("*").alias("n")).where("n > 1"), "print-groups")
+        more = not sizes.where(F.col("n") > GROUP_PRINTS).isEmpty()
+        small = groups.join(sizes.where(F.col("n") <= GROUP_PRINTS), ["part", "value"])
+        links.append(small.groupBy("part", "value").applyInArrow(join, "a long, b long"))
+        groups = groups.join(sizes.where(F.col("n") > GROUP_PRINTS), ["part", "value"], "left_semi")
+    found = connected_components(functools.reduce(DataFrame.unionAll, links))
     labelled = nodes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(labelled, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

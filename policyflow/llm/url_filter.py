@@ -6,12 +6,17 @@ known, these false positives are known too, and the next array encodes them.
 Its own false positives among the listed ones go into a third, and so on until
 none are left.  For every domain of the corpus the cascade then answers exactly
 as the list would, without a join.
+
+Keys are split into ranges of bounded size, each with a cascade of its own that one
+task builds.  The cascades go to the pages in parts of bounded size; lists of up to
+some 200 million domains fit into one part, longer ones take a pass over the pages
+for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,11 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.llm.bloom import BloomFilter
+from policyflow.llm.words import free_memory
 from policyflow.session import materialize
 from policyflow.shipping import ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MAX_CASCADE_BYTES = 256 << 20
+RANGE_KEYS = 2_000_000
+PART_BYTES = 256 << 20
 
 
 def host_of(url: Column) -> Column:
@@ -44,47 +51,79 @@ def domains_of(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-@dataclass
-class BloomCascade:
-    """Bloom filters that encode listed keys and false positives by turns."""
-
-    levels: list[BloomFilter] = field(default_factory=list)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        """A key is listed if the first array that stops it has an odd place, counted from zero, or none does and their number is odd."""
-        stopped = np.full(len(hashes), len(self.levels))
-        open_ = np.arange(len(hashes))
-        for level, bloom in enumerate(self.levels):
-            passed = bloom.passes(hashes[open_])
-            stopped[open_[~passed]] = level
-            open_ = open_[passed]
-        return stopped % 2 == 1
+def cascade_levels(hashes: np.ndarray, listed: np.ndarray) -> list[BloomFilter]:
+    """Bloom filters that encode listed keys and false positives by turns, until no false positive is left."""
+    levels: list[BloomFilter] = []
+    encoded, other = hashes[listed], hashes[~listed]
+    while len(encoded):
+        levels.append(BloomFilter.build(encoded, salt=len(levels)))
+        encoded, other = other[levels[-1].passes(other)], encoded
+    return levels
 
-    @property
-    def size(self) -> int:
-        return sum(len(bloom.data) for bloom in self.levels)
 
+def is_listed(levels: list[BloomFilter], hashes: np.ndarray) -> np.ndarray:
+    """A key is listed if the first filter that stops it has an odd place, counted from zero, or none does and their number is odd."""
+    stopped = np.full(len(hashes), len(levels))
+    open_ = np.arange(len(hashes))
+    for level, bloom in enumerate(levels):
+        passed = bloom.passes(hashes[open_])
+        stopped[open_[~passed]] = level
+        open_ = open_[passed]
+    return stopped % 2 == 1
 
-def build_cascade(keys: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> BloomCascade | None:
-    """Build the cascade for a table of distinct keys: (hash long, listed boolean).
 
-    Returns None if its first array alone would exceed ``max_bytes``.
-    """
-    spark = keys.sparkSession
-    cascade = BloomCascade()
-    encoded, other = keys.where("listed").select("hash"), keys.where("not listed").select("hash")
-    while (count := encoded.count()):
-        if BloomFilter.size(count) // 8 > max_bytes:
-            return None
-        cascade.levels.append(BloomFilter.build(encoded, count, salt=len(cascade.levels)))
-        shared = spark.sparkContext.broadcast(cascade.levels[-1])
+@dataclass
+class BloomCascades:
+    """The cascades of some of the ``ranges`` that keys are split into. Keys of other ranges count as not listed."""
 
-        def false_positives(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(shared.value.passes(batch["hash"].to_numpy())))
+    ranges: int
+    levels: dict[int, list[BloomFilter]]
 
-        encoded, other = materialize(other.mapInArrow(false_positives, "hash long"), "false-positives"), encoded
-    return cascade
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at, result = hashes % self.ranges, np.zeros(len(hashes), bool)
+        for i in np.unique(at).tolist():
+            if i in self.levels:
+                mine = np.flatnonzero(at == i)
+                result[mine] = is_listed(self.levels[i], hashes[mine])
+        return result
+
+
+def build_cascades(keys: DataFrame) -> Iterator[BloomCascades]:
+    """Build the cascades of a table of distinct keys, (hash long, listed boolean), and hand them out in parts of about PART_BYTES."""
+    ranges = max(1, -(-keys.count() // RANGE_KEYS))
+
+    def build(table: pa.Table) -> pa.Table:
+        free_memory()
+        levels = cascade_levels(table["hash"].to_numpy(), table["listed"].to_numpy())
+        return pa.table({
+            "range": pa.array([table["range"][0].as_py()] * len(levels), pa.int64()), "level": pa.array(range(len(levels)), pa.int32()),
+            "bits": pa.array([bloom.bits for bloom in levels], pa.int64()), "data": pa.array([bloom.data.tobytes() for bloom in levels], pa.binary())})
+
+    keys = keys.select("hash", "listed", F.pmod("hash", F.lit(ranges).cast("long")).alias("range"))
+    built = materialize(keys.groupBy("range").applyInArrow(build, "range long, level int, bits long, data binary"), "bloom-cascades")
+    sizes = built.groupBy("range").agg(F.sum(F.octet_length("data")).alias("size")).orderBy("range").collect()
+    part = np.cumsum([row["size"] for row in sizes]) // PART_BYTES
+    for i in np.unique(part).tolist():
+        mine = [row["range"] for row, at in zip(sizes, part) if at == i]
+        levels: dict[int, list[BloomFilter]] = {}
+        for row in built.where(F.col("range").between(mine[0], mine[-1])).orderBy("range", "level").toArrow().to_pylist():
+            levels.setdefault(row["range"], []).append(BloomFilter(row["bits"], row["level"], np.frombuffer(row["data"], np.uint8)))
+        yield BloomCascades(ranges, levels)
+
+
+def _mark_listed(pages: DataFrame, domains: Column, cascades: BloomCascades) -> DataFrame:
+    """Set ``listed`` where one of the hashes in ``domains`` is listed."""
+    shared = pages.sparkSession.sparkContext.broadcast(cascades)
+
+    @F.pandas_udf("boolean")
+    def any_listed(hashes: pd.Series) -> pd.Series:
+        sizes = hashes.str.len().to_numpy(np.int64)
+        flat = np.concatenate([np.empty(0, np.int64), *hashes])
+        hits = np.concatenate([[0], np.cumsum(shared.value.holds(flat))])
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        return pd.Series(hits[edges[1:]] > hits[edges[:-1]])
+
+    return pages.withColumn("listed", F.col("listed") | any_listed(domains))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked: DataFrame) -> DataFrame:
@@ -112,25 +151,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked: DataFram
         if keys.where("listed and n > 1").isEmpty():  # else a domain shares the hash of a listed one
             break
         seed += 1
-    cascade = build_cascade(keys.select("hash", "listed"))
     domains = F.transform(domains_of(F.col("host")), lambda d: F.xxhash64(d, F.lit(seed)))
-    if cascade is None:
-        stop = names.join(listed, "domain", "left_semi")
-        hosts = pages.select("host").distinct().select("host", F.explode(domains_of(F.col("host"))).alias("domain"))
-        stopped = hosts.join(stop, "domain").select("host").distinct().withColumn("listed", F.lit(True))
-        pages = pages.join(stopped, "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
-    else:
-        shared = spark.sparkContext.broadcast(cascade)
-
-        @F.pandas_udf("boolean")
-        def is_listed(hashes: pd.Series) -> pd.Series:
-            sizes = hashes.str.len().to_numpy(np.int64)
-            flat = np.concatenate([np.empty(0, np.int64), *hashes])
-            hits = np.concatenate([[0], np.cumsum(shared.value.holds(flat))])
-            edges = np.concatenate([[0], np.cumsum(sizes)])
-            return pd.Series(hits[edges[1:]] > hits[edges[:-1]])
-
-        pages = pages.withColumn("listed", is_listed(domains))
+    pages = pages.withColumn("listed", F.lit(False))
+    for number, cascades in enumerate(build_cascades(keys.select("hash", "listed"))):
+        # Written between two parts, so that a task holds one part at a time.
+        pages = _mark_listed(materialize(pages, "judged-pages") if number else pages, domains, cascades)
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("listed"), "block").otherwise("allow")
     for answer, text in sorted(rules, key=lambda r: (len(r[1]), r[1])):
         domain, slash, start = text.partition("/")

@@ -9,10 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from policyflow.llm import simhash_dedup, url_filter
 from policyflow.llm.decontamination import mark_benchmark_items
 from policyflow.llm.language_id import identify_languages, train_language_models
 from policyflow.llm.license_rules import recognize_licenses
@@ -21,7 +23,7 @@ from policyflow.llm.packing import pack_documents
 from policyflow.llm.quality_model import judge_quality
 from policyflow.llm.simhash_dedup import near_copy_components, trie_components
 from policyflow.llm.substring_dedup import remove_repeated_passages
-from policyflow.llm.url_filter import build_cascade, judge_urls
+from policyflow.llm.url_filter import judge_urls
 from policyflow.llm.vector_search import nearest_vectors
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -96,6 +98,25 @@ def test_near_copies_match_brute_force(documents):
     assert all((int(r.fingerprint, 16), r.component_id) == (prints[r.doc_id], group[r.doc_id]) for r in got)
 
 
+def test_crowded_groups_are_split_without_losing_a_link(spark, monkeypatch):
+    # Fingerprints of 800 texts that differ in a few words of a long one; most lie in one family.
+    rng = random.Random(8)
+    common = [f"w{i}" for i in range(120)]
+    texts = [" ".join(rng.choice("xyz") if rng.random() < 0.02 else w for w in common) for _ in range(800)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    at_once = sorted(near_copy_components(documents).collect())
+    monkeypatch.setattr(simhash_dedup, "GROUP_PRINTS", 20)
+    assert sorted(near_copy_components(documents).collect()) == at_once
+    assert len({r["component_id"] for r in at_once}) < len({r["fingerprint"] for r in at_once}) - 100
+
+
+def test_fingerprints_do_not_depend_on_the_pieces(monkeypatch):
+    texts = pa.array(["", "one", "a b c d e f g " * 50, None, "x y", "a b c"])
+    whole = simhash_dedup.text_fingerprints(texts, 3)
+    monkeypatch.setattr(simhash_dedup, "PIECE_SHINGLES", 7)
+    assert np.array_equal(simhash_dedup.text_fingerprints(texts, 3), whole)
+
+
 def test_trie_join_connects_dense_and_sparse_fingerprints():
     rng = np.random.default_rng(3)
     flips = np.uint64(1) << rng.integers(0, 64, (4, 600)).astype(np.uint64)
@@ -239,11 +260,29 @@ def test_url_rules_and_listed_domains(spark):
         3: ("m.bad.net", "/x", None, "block"), 4: ("good.net", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
 
 
-def test_cascade_is_exact(spark):
-    keys = spark.range(20_000).select(F.xxhash64("id").alias("hash"), (F.col("id") % 9 == 0).alias("listed"))
-    cascade, rows = build_cascade(keys), keys.toPandas()
-    assert len(cascade.levels) > 1
-    assert (cascade.holds(rows["hash"].to_numpy()) == rows["listed"]).all()
+@pytest.mark.parametrize("ranges, parts", [(1, 1), (7, 1), (7, 4)])
+def test_cascades_are_exact(spark, monkeypatch, ranges, parts):
+    monkeypatch.setattr(url_filter, "RANGE_KEYS", -(-20_000 // ranges))
+    monkeypatch.setattr(url_filter, "PART_BYTES", 8_000 // parts)
+    keys = spark.range(20_000).select(F.xxhash64("id").alias("hash"), (F.col("id") % 5 == 0).alias("listed")).cache()
+    cascades, rows = list(url_filter.build_cascades(keys)), keys.toPandas()
+    assert len({i for part in cascades for i in part.levels}) == ranges and (len(cascades) > 1) == (parts > 1)
+    assert min(len(levels) for part in cascades for levels in part.levels.values()) > 1
+    held = sum(part.holds(rows["hash"].to_numpy()).astype(int) for part in cascades)
+    assert (held == rows["listed"]).all()
+
+
+def test_urls_are_judged_alike_in_many_parts(spark, monkeypatch):
+    pages = spark.range(3_000).selectExpr("id page_id", "concat('http://', 'www.', 'h', id % 900, '.example/', id) url")
+    listed = spark.range(450).selectExpr("concat('h', id * 2, '.example') domain")
+    once = sorted(judge_urls(pages, [], listed).collect())
+    assert [r["verdict"] == "block" for r in once] == [i % 900 % 2 == 0 for i in range(3_000)]
+    monkeypatch.setattr(url_filter, "RANGE_KEYS", 200)
+    monkeypatch.setattr(url_filter, "PART_BYTES", 300)
+    assert sorted(judge_urls(pages, [], listed).collect()) == once
+    nothing = judge_urls(pages.limit(0), [], listed).collect(), judge_urls(pages, [], listed.limit(0)).where("verdict = 'block'").collect()
+    assert nothing == ([], [])
+
 
 
 def test_nearest_vectors_match_brute_force(spark):
