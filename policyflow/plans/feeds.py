@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from policyflow.functions.dates import as_timestamp
 from policyflow.functions.text import clean_policy_number, clean_text
 from policyflow.operators.cleaning import add_identity_columns
+from policyflow.operators.quality import REASON, kept_rows, rejected_rows
 from policyflow.operators.schema import (
     BASE_ALIASES,
     FEED_ALIASES,
@@ -18,6 +19,7 @@ from policyflow.operators.schema import (
     map_columns,
     union_by_name,
 )
+from policyflow.session import materialize
 
 # Canonical text columns both feeds carry into the merged table, in output order.
 SHARED_TEXT_COLUMNS = [
@@ -113,3 +115,21 @@ def cross_feed_duplicate_policies(base_feed: DataFrame, pr_feed: DataFrame) -> D
     base_counts = _policy_periods(base_feed, "policy_no").groupBy(*keys).agg(F.count(F.lit(1)).alias("base_rows"))
     pr_counts = _policy_periods(pr_feed, "policy_number").groupBy(*keys).agg(F.count(F.lit(1)).alias("pr_rows"))
     return base_counts.join(pr_counts, keys)
+
+
+def lost_policies(base_tagged: DataFrame, pr_tagged: DataFrame) -> DataFrame:
+    """Rejected rows whose policy no kept row of either feed holds, by its number or by vehicle and start date.
+
+    Takes both feeds with their ``removal_reason``.  Missing or unreadable values match nothing.
+    Kept rows are reduced to their distinct keys before the joins.
+    """
+    frames = [tagged.select(
+        F.lit(feed).alias("feed"), F.col("row_id").cast("long").alias("row_id"), REASON,
+        clean_policy_number(F.col("policy_no").cast("string")).alias("policy_no"),
+        F.nullif("cleaned_chassis_no", F.lit("")).alias("chassis"), F.to_date("policy_start_date").alias("start"),
+    ) for feed, tagged in (("base", base_tagged), ("pr", pr_tagged))]
+    rows = materialize(frames[0].unionByName(frames[1]), "judged-rows")
+    kept, lost = kept_rows(rows), rejected_rows(rows)
+    for keys in (["policy_no"], ["chassis", "start"]):
+        lost = lost.join(kept.select(*keys).dropna().distinct(), keys, "left_anti")
+    return lost.select("feed", "row_id", REASON, "policy_no")

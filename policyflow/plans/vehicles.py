@@ -16,7 +16,7 @@ from policyflow.operators.cleaning import add_identity_columns
 from policyflow.operators.components import connected_components
 from policyflow.operators.resolution import UNREGISTERED
 from policyflow.operators.schema import FEED_ALIASES, map_columns
-from policyflow.session import materialize
+from policyflow.session import materialize, temporary_tables
 from policyflow.sources.tables import write_table
 
 NUMBERS = {"chassis_no": "cleaned_chassis_no", "engine_no": "cleaned_engine_no", "veh_reg_no": "cleaned_veh_reg_no"}
@@ -100,4 +100,5 @@ def vehicle_register(base_feed: DataFrame, pr_feed: DataFrame) -> DataFrame:
 
 def write_vehicle_register(base_feed: DataFrame, pr_feed: DataFrame, target: str) -> None:
     """Replace ``target`` with the register."""
-    write_table(vehicle_register(base_feed, pr_feed), target)
+    with temporary_tables(base_feed.sparkSession):
+        write_table(vehicle_register(base_feed, pr_feed), target)

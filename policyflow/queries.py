@@ -340,17 +340,22 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return wb.ingest_summary(files, wb.decode_files(files))
 
 
-def load_workbook_policies(spark: SparkSession, folder: str) -> DataFrame:
-    return workbook_policies.workbook_policies(wb.decode_files_once(_files(spark, folder)))
+# ------------------------------------------------------------ end-to-end jobs
 
 
-# ------------------------------------------------------------ end-to-end jobs
+def _tagged_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All rows of both feeds with their removal reason."""
+    return base.tag_base_feed(read_table(spark, folder, "base_feed")), pr.tag_pr_feed(read_table(spark, folder, "pr_feed"))
 
 
 def _cleaned_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The kept rows of both feeds, without the empty reason."""
-    tagged = base.tag_base_feed(read_table(spark, folder, "base_feed")), pr.tag_pr_feed(read_table(spark, folder, "pr_feed"))
-    return tuple(quality.kept_rows(rows).drop(quality.REASON) for rows in tagged)
+    return tuple(quality.kept_rows(rows).drop(quality.REASON) for rows in _tagged_feeds(spark, folder))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own beside the checkpoints, for jobs that are given no target."""
+    return f"{session.checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def consolidate_policies(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,12 +364,31 @@ def consolidate_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_merged_terms(spark: SparkSession, folder: str, target: str | None = None, rejects_target: str | None = None) -> DataFrame:
-    """Store the merged terms and the log of dropped rows; by default in a new folder beside the checkpoints."""
-    stored = f"{session.checkpoint_dir(spark).rstrip('/')}/merged-{uuid.uuid4().hex}"
+    """Store the merged terms and the log of dropped rows, and count the rows of each outcome."""
+    stored = _new_folder(spark, "merged")
     return consolidate.load_merged_terms(
         *_cleaned_feeds(spark, folder), target or f"{stored}/terms", rejects_target or f"{stored}/dropped", run_timestamp())
 
 
+def load_workbook_policies(spark: SparkSession, folder: str, target: str | None = None, errors_target: str | None = None) -> DataFrame:
+    """Store the policy rows of all workbooks as one feed, log unreadable files, and return the feed."""
+    stored = _new_folder(spark, "workbook-policies")
+    target = target or f"{stored}/feed"
+    workbook_policies.load_workbook_policies(_files(spark, folder), target, errors_target or f"{stored}/errors")
+    return spark.read.parquet(target)
+
+
+def vehicle_register(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store one master record per vehicle, and return the records."""
+    target = target or _new_folder(spark, "vehicle-register")
+    vehicles.write_vehicle_register(read_table(spark, folder, "base_feed"), read_table(spark, folder, "pr_feed"), target)
+    return spark.read.parquet(target)
+
+
+def lost_policies(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.lost_policies(*_tagged_feeds(spark, folder))
+
+
 def score_upcoming_renewals(spark: SparkSession, folder: str) -> DataFrame:
     return renewal_scores.score_upcoming_renewals(_terms(spark, folder))
 

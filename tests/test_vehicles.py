@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -89,3 +90,54 @@ def test_long_chains_and_a_number_in_most_rows(spark):
 def test_graph_without_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
     assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).collect() == []
+
+
+def parsed(text):
+    """A date in one of the three accepted layouts, else None."""
+    text = str(text or "").strip()
+    for layout, length in (("%Y-%m-%d", 10), ("%Y-%m-%d %H:%M:%S", 19), ("%m/%d/%Y", 10)):
+        try:
+            if len(text) == length:
+                return dt.datetime.strptime(text, layout)
+        except ValueError:
+            pass
+    return None
+
+
+def brute_force_register(feeds):
+    """The register, vehicle by vehicle in plain Python."""
+    owner, groups, result = brute_force(feeds), defaultdict(list), {}
+    for feed in ("base", "pr"):
+        for row in sorted(feeds[feed], key=lambda r: r["row_id"]):
+            groups[owner[feed, row["row_id"]][:2]].append((feed, row))
+    for vehicle, rows in groups.items():
+        columns = [[clean(row[NAMES[feed][kind]]) for feed, row in rows] for kind in range(3)]
+        columns[2] = [None if reg == "new" else reg for reg in columns[2]]
+        columns.append([clean(row["model" if feed == "base" else "model_name"]) for feed, row in rows])
+        fullest = [max((v for v in column if v), key=len, default=None) for column in columns]
+        if not any(fullest[:3]):
+            continue
+        numbers = [re.sub("^'+", "", re.sub(r"\s", "", row["policy_no" if feed == "base" else "policy_number"] or "")) for feed, row in rows]
+        numbers = [n if re.fullmatch("[0-9]+", n) else None for n in numbers]
+        starts = [parsed(row["policy_start_date"]) for _, row in rows]
+        ends = [parsed(row["policy_end_date"]) for _, row in rows]
+        latest = max((s for s in starts if s), default=None)
+        last = starts.index(latest) if latest else None
+        result[vehicle] = (*fullest, len(set(numbers) - {None}), min((s for s in starts if s), default=None), max((e for e in ends if e), default=None),
+                           clean(rows[last][1]["insured_name"]) if latest else None, numbers[last] if latest else None)
+    return result
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_register_of_whole_feeds(spark, data_dir, folder):
+    folder = f"{data_dir}/{folder}"
+    register = {tuple(r)[:2]: tuple(r)[2:] for r in queries.vehicle_register(spark, folder).collect()}
+    assert register == brute_force_register(feed_rows(spark, folder))
+
+
+def test_register_is_replaced(spark, scratch):
+    feeds = made_up_feeds(spark, BASE, PR)
+    vehicles.write_vehicle_register(*feeds, f"{scratch}/register")
+    vehicles.write_vehicle_register(feeds[0], feeds[1].limit(0), f"{scratch}/register")
+    stored = {r["vehicle_row_id"]: (r["chassis_no"], r["veh_reg_no"], r["last_owner"]) for r in spark.read.parquet(f"{scratch}/register").collect()}
+    assert stored == {3: ("c1", "ka1", "bob"), 5: ("zz", None, "")}
