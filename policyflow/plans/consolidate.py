@@ -68,7 +68,7 @@ def repair_identifiers(df: DataFrame, repair: bool = True) -> DataFrame:
     """Longest model per registration and, with ``repair``, longest chassis and engine per (registration, model)."""
     models = resolution.canonical_models(
         df.select("row_id", "cleaned_veh_reg_no", "cleaned_model")
-    ).select("cleaned_veh_reg_no", F.col("canonical_model"), F.lit(0).alias("_spread"))
+    ).select("cleaned_veh_reg_no", F.col("canonical_model"), resolution.registered_spread())
     spread = resolution.spread_unregistered(df)
     out = spread.join(models, ["cleaned_veh_reg_no", "_spread"], "left").withColumn(
         "cleaned_model",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,5 +134,7 @@ def lost_policies(base_tagged: DataFrame, pr_tagged: DataFrame) -> DataFrame:
     rows = materialize(frames[0].unionByName(frames[1]), "judged-rows")
     kept, lost = kept_rows(rows), rejected_rows(rows)
     for keys in (["policy_no"], ["chassis", "start"]):
-        lost = lost.join(kept.select(*keys).dropna().distinct(), keys, "left_anti")
+        # Rows without a key match nothing; kept out of the join, they don't meet in one task.
+        keyed = functools.reduce(operator.and_, (F.col(k).isNotNull() for k in keys))
+        lost = lost.where(keyed).join(kept.select(*keys).dropna().distinct(), keys, "left_anti").unionByName(lost.where(~keyed))
     return lost.select("feed", "row_id", REASON, "policy_no")
