@@ -77,6 +77,17 @@ def test_renewal_and_tenure_facts_have_the_values_of_their_reports(spark, data_d
     assert all((r["cumulative_tenure_months"], r["customer_tenure"]) == tenure[r["customer_id"], r["start_year"]] for r in dated)
 
 
+def test_tables_by_name_path_and_type(spark, scratch):
+    name = f"stage_{abs(hash(scratch))}.terms"
+    rows = spark.createDataFrame([(1, "07"), (2, None)], "id long, policy_no string")
+    for target in (name, f"{scratch}/terms"):
+        tables.write_table(rows, target)
+        tables.write_table(rows.where("id = 1"), target, column_types={"policy_no": "int", "absent": "int"})
+        stored = tables.read_table(spark, target)
+        assert (stored.dtypes, stored.collect()) == ([("id", "bigint"), ("policy_no", "int")], [(1, 7)])
+    spark.sql(f"DROP SCHEMA {name.split('.')[0]} CASCADE")
+
+
 # Made-up terms: (row id, registration, model, chassis, engine, owner, policy number, start).
 MERGE_COLUMNS = (
     "row_id long, cleaned_veh_reg_no string, cleaned_model string, cleaned_chassis_no string, "
