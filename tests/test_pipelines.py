@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from compare import canonical_rows, duckdb_rows, frame_rows, spark_rows
+from compare import canonical_rows, diff, duckdb_rows, frame_rows, spark_rows
 from policyflow import queries
 from policyflow.plans import base_feed, consolidate, pr_feed, renewal_tenure
 from policyflow.plans.sql import reference_sql
@@ -77,6 +78,16 @@ def test_renewal_and_tenure_facts_have_the_values_of_their_reports(spark, data_d
     assert all((r["cumulative_tenure_months"], r["customer_tenure"]) == tenure[r["customer_id"], r["start_year"]] for r in dated)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reject_logs_hold_every_removed_row(spark, data_dir, folder):
+    folder, when = f"{data_dir}/{folder}", "2024-01-01 00:00:00"
+    rejected = "SELECT c.row_id, c.removal_reason, f.{0}, '{1}' AS pipeline_run_time FROM ({2}) c JOIN {3} f USING (row_id) WHERE removal_reason IS NOT NULL"
+    sql = rejected.format("policy_no", when, reference_sql("clean_base_feed"), "base_feed")
+    assert diff(queries.base_feed_rejects(spark, folder, when), sql, folder) is None
+    sql = rejected.format("policy_number AS raw_policy_number", when, reference_sql("clean_pr_feed"), "pr_feed")
+    assert diff(queries.pr_feed_rejects(spark, folder, when), sql, folder) is None
+
+
 def test_tables_by_name_path_and_type(spark, scratch):
     name = f"stage_{abs(hash(scratch))}.terms"
     rows = spark.createDataFrame([(1, "07"), (2, None)], "id long, policy_no string")
