@@ -84,7 +84,14 @@ def consolidate_policies(
     base_kept: DataFrame, pr_kept: DataFrame, repair: bool = True, prefer: str = "key_and_name"
 ) -> tuple[DataFrame, DataFrame]:
     """``(kept, rejected)`` consolidated terms from the kept rows of both cleaned feeds."""
-    merged = append_cleaned_feeds(base_kept, pr_kept)
+    return resolve_terms(append_cleaned_feeds(base_kept, pr_kept), repair, prefer)
+
+
+def resolve_terms(merged: DataFrame, repair: bool = True, prefer: str = "key_and_name") -> tuple[DataFrame, DataFrame]:
+    """``(kept, rejected)`` terms of one table of cleaned rows: steps 2 to 6.
+
+    ``row_id`` is unique and gives the order of the rows; columns that no step needs are kept.
+    """
     blank = F.coalesce(F.col("cleaned_chassis_no") == "", F.lit(True))
     rejected_blank = merged.filter(blank).withColumn(REASON, F.lit(BLANK_CHASSIS))
     usable = merged.filter(~blank).withColumn(

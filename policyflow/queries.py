@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from policyflow import session
 from policyflow.operators import quality
 from policyflow.plans import base_feed as base
-from policyflow.plans import consolidate, feeds, reconcile, renewal_scores, terms, vehicles, workbook_policies
+from policyflow.plans import consolidate, feeds, missed_renewals as missed, reconcile, renewal_scores, terms, vehicles
+from policyflow.plans import workbook_policies, workbook_renewals
 from policyflow.plans import pr_feed as pr
 from policyflow.sources import workbooks as wb
 
@@ -378,6 +379,17 @@ def load_workbook_policies(spark: SparkSession, folder: str, target: str | None
     return spark.read.parquet(target)
 
 
+def workbooks_to_renewals(
+    spark: SparkSession, folder: str, target: str | None = None, rejects_target: str | None = None, errors_target: str | None = None
+) -> DataFrame:
+    """Run the whole chain from raw workbooks: store terms with renewal facts and log what was dropped, and return the terms."""
+    stored = _new_folder(spark, "workbook-renewals")
+    target = target or f"{stored}/terms"
+    workbook_renewals.workbooks_to_renewals(
+        _files(spark, folder), target, rejects_target or f"{stored}/dropped", errors_target or f"{stored}/errors", run_timestamp())
+    return spark.read.parquet(target)
+
+
 def vehicle_register(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store one master record per vehicle, and return the records."""
     target = target or _new_folder(spark, "vehicle-register")
@@ -389,6 +401,10 @@ def lost_policies(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.lost_policies(*_tagged_feeds(spark, folder))
 
 
+def missed_renewals(spark: SparkSession, folder: str) -> DataFrame:
+    return missed.missed_renewals(_terms(spark, folder))
+
+
 def score_upcoming_renewals(spark: SparkSession, folder: str) -> DataFrame:
     return renewal_scores.score_upcoming_renewals(_terms(spark, folder))
 
