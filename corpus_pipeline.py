@@ -8,6 +8,9 @@ costs at most part of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +22,30 @@ from policyflow.llm.simhash_dedup import near_copy_components
 from policyflow.llm.substring_dedup import remove_repeated_passages
 from policyflow.session import materialize
 
+DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_other_columns(stage: Stage) -> Stage:
+    """The stage, with further columns of the documents set aside, so that none clashes with a column that an operator makes."""
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = {c: f"_given_{i}" for i, c in enumerate(docs.columns) if c.lower() not in DOCUMENT}
+        kept = stage(spark, docs.withColumnsRenamed(others), folder)
+        return kept.withColumnsRenamed({hidden: c for c, hidden in others.items()})
+
+    return apart
+
 
+@keeping_other_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that fit none of the labelled languages."""
     learned = train_language_models(docs, F.lit(True))
     return identify_languages(docs, learned, docs.columns).where("not lang_rejected").select(*docs.columns)
 
 
+@keeping_other_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep one row: that with the smallest id, rows without an id last.
 
@@ -38,6 +58,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     return keyed.join(kept.select("first._row_key"), "_row_key", "left_semi").select(*docs.columns)
 
 
+@keeping_other_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages that an earlier document holds; documents left without a word go."""
     cut = remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
@@ -46,6 +67,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut.withColumns(changed).select(*docs.columns)
 
 
+@keeping_other_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
