@@ -142,7 +142,10 @@ def with_answers(blocks: DataFrame, answers: DataFrame, names: list[str],
         right = right.sort_by("shard")
         given = {n: np.concatenate([np.empty(0, np.uint64), *(unpack_numbers(x) for x in right[n].to_pylist() if x)])
                  for n in names}
-        return use(left["block"][0].as_py(), read_block(left["payload"][0]), given)
+        result = use(left["block"][0].as_py(), read_block(left["payload"][0]), given)
+        del given, right
+        free_memory()  # the worker may next wait idle beside others
+        return result
 
     return (
         blocks.select("block", "payload").groupBy("block")

@@ -69,9 +69,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-                _, first, second = _windows(split_words(read_block(payload)["text"]), size)
-                cells, at = distinct(_cells(first, second, bits))
-                yield from questions(block, cells, shards, times=np.minimum(np.bincount(at, minlength=len(cells)), 2))
+                cells = _cells(*_windows(split_words(read_block(payload)["text"]), size)[1:], bits)
+                cells, times = np.unique(cells, return_counts=True)
+                yield from questions(block, cells, shards, times=np.minimum(times, 2))
 
     def merge(keys: np.ndarray, sent: dict[str, np.ndarray]) -> dict:
         at = pa.array(keys).dictionary_encode().indices.to_numpy()
