@@ -24,7 +24,7 @@ from policyflow.llm.row_blocks import (
     with_answers, write_blocks,
 )
 from policyflow.llm.schemas import extended
-from policyflow.llm.words import Words, distinct, hash_strings, split_words, window_hashes
+from policyflow.llm.words import Words, hash_strings, split_words, window_hashes
 from policyflow.session import materialize
 
 CELLS_PER_WINDOW = 4
@@ -84,7 +84,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
         """Windows that both sketch rows estimate above one, in order of their keys, then of owner."""
         words = split_words(rows["text"])
         start, first, second = _windows(words, size)
-        _, at = distinct(_cells(first, second, bits))
+        at = np.unique(_cells(first, second, bits), return_inverse=True)[1]
         hit = (repeated[at].reshape(2, -1) > 0).all(axis=0)
         start, first, second = start[hit], first[hit], second[hit] >> np.uint64(32)
         owner = pc.fill_null(rows["doc_id"], no_id).to_numpy(zero_copy_only=False)[words.owners()[start]]
