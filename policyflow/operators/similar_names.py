@@ -72,14 +72,18 @@ def similar_pairs(names: DataFrame, min_score: int = 95) -> DataFrame:
     names = names.where(length > 0)
 
     def met(kind: str, tokens: Column) -> DataFrame:
-        """One row per token; a token is hashed with the scope, and equal hashes only add pairs to score."""
+        """One row per token; a token is hashed with the scope, and equal hashes only add pairs to score.
+
+        There are many more tokens than names, so their joins ask for a merge: by the size of
+        the names alone, all tokens would be sent to the driver and to every executor.
+        """
         hashed = F.array_distinct(F.transform(tokens, lambda t: F.xxhash64(F.coalesce("scope", F.lit("\0")), t)))
         return chosen.select(F.col("id").alias(f"id_{kind}"), length.alias(f"length_{kind}"), F.explode(hashed).alias("token"))
 
     near = F.abs(F.col("length_x") - F.col("length_y")) <= per * (F.col("length_x") + F.col("length_y"))
     chosen = names.where(length <= long_pair // 2 + SHORT_EDITS)
     texts = _deletions(name, per)
-    short = met("x", texts).join(met("y", texts), "token").where((F.col("id_x") < F.col("id_y")) & near)
+    short = met("x", texts).join(met("y", texts).hint("merge"), "token").where((F.col("id_x") < F.col("id_y")) & near)
 
     chosen = names.where(length >= shortest)
     edits = _most_edits(length, per)
@@ -89,13 +93,17 @@ def similar_pairs(names: DataFrame, min_score: int = 95) -> DataFrame:
     places = lambda at: F.sequence(F.floor((at - shift) / PLACES), F.floor((at + shift) / PLACES))
     grams = F.flatten(F.transform(F.sequence(F.lit(0), length - size), lambda at: F.transform(
         places(at), lambda place: F.struct(place.alias("place"), F.substring(name, at + 1, F.lit(size)).alias("piece")))))
-    long = met("x", pieces).join(met("y", grams), "token").where(
+    long = met("x", pieces).join(met("y", grams).hint("merge"), "token").where(
         (F.col("id_x") != F.col("id_y")) & (F.col("length_x") <= F.col("length_y")) & near)
 
     pairs = short.select("id_x", "id_y").unionAll(long.select(F.least("id_x", "id_y"), F.greatest("id_x", "id_y"))).distinct()
-    pairs = materialize(pairs, "name-pairs")
+    # Pairs are small but slow to score: an even share for every task.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = materialize(pairs.repartition(tasks, "id_x", "id_y"), "name-pairs")
     for side in "xy":
         pairs = pairs.join(names.select(F.col("id").alias(f"id_{side}"), F.col("name").alias(side)), f"id_{side}")
-    scored = pairs.where("x <> y").withColumn("score", similarity("x", "y")).where(F.col("score") >= min_score)
+    # Replacing a letter is one step of the Levenshtein distance and two edits, so that distance is never above the edits.
+    close = F.levenshtein("x", "y") <= per * (F.length("x") + F.length("y"))
+    scored = pairs.where((F.col("x") != F.col("y")) & close).withColumn("score", similarity("x", "y")).where(F.col("score") >= min_score)
     return scored.select(F.when(F.col("x") < F.col("y"), F.col("id_x")).otherwise(F.col("id_y")).alias("id_a"),
                          F.when(F.col("x") < F.col("y"), F.col("id_y")).otherwise(F.col("id_x")).alias("id_b"), "score")

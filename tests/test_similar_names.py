@@ -10,6 +10,7 @@ import pytest
 
 from policyflow import queries
 from policyflow.functions.similarity import similarity_score
+from policyflow.operators import similar_names
 from policyflow.operators.similar_names import similar_pairs
 
 
@@ -57,3 +58,14 @@ def test_customers_of_whole_tables(spark, data_dir, folder):
     expected = {(*pair, score, counts[pair[0], pair[1]], counts[pair[0], pair[2]]) for pair, score in all_pairs(counts, 95).items()}
     rows = queries.similar_customers(spark, folder).collect()
     assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+
+
+def test_tokens_are_not_broadcast(spark, scratch, monkeypatch):
+    """Few names have many tokens, so the size of the names must not decide how tokens are joined."""
+    plans = []
+    monkeypatch.setattr(similar_names, "materialize", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    rows = [(1, "north", "jayazbhandarkar"), (2, "north", "jayabhandarkar")]
+    spark.createDataFrame(rows, "id long, scope string, name string").write.parquet(f"{scratch}/names")
+    pairs = similar_pairs(spark.read.parquet(f"{scratch}/names")).collect()
+    assert [tuple(r) for r in pairs] == [(2, 1, 97)]
+    assert plans and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
