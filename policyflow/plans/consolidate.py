@@ -97,27 +97,25 @@ def resolve_terms(merged: DataFrame, repair: bool = True, prefer: str = "key_and
     usable = merged.filter(~blank).withColumn(
         "cleaned_chassis_engine_no", composite_key("cleaned_chassis_no", "cleaned_engine_no")
     )
-    usable = repair_identifiers(usable, repair)
-    usable = usable.withColumns(
-        {
-            "formatted_month": parse_month_label("month"),
-            "policy_key": merged_policy_key(),
-        }
-    )
     usable = materialize(usable, "merged-terms")
-    # Both corrections read a few columns; the wide rows are joined to the result once.
-    names = resolution.correct_insured_names(usable)
-    names = materialize(usable.select("row_id", "cleaned_chassis_engine_no").join(names, "row_id"), "corrected-names")
+    # All steps work on keys, names and dates; the wide rows are joined to the outcome once.
+    keys = usable.select("row_id", "cleaned_chassis_engine_no", "cleaned_veh_reg_no", "cleaned_model", "cleaned_insured_name",
+                         "policy_start_date", "policy_end_date", "policy_no", "month")
+    keys = repair_identifiers(keys, repair).withColumns({"formatted_month": parse_month_label("month"), "policy_key": merged_policy_key()})
+    keys = materialize(keys.drop("cleaned_veh_reg_no", "policy_no", "month"), "term-keys")
+    names = resolution.correct_insured_names(keys)
+    names = materialize(keys.select("row_id", "cleaned_chassis_engine_no").join(names, "row_id"), "corrected-names")
     corrected = names.drop("cleaned_chassis_engine_no").join(resolution.correct_vehicle_keys(names), "row_id")
-    usable = materialize(usable.join(corrected, "row_id").withColumn("chassis_key", chassis_key()), "resolved-terms")
+    keys = keys.join(corrected, "row_id").withColumn("chassis_key", chassis_key())
+    keys = materialize(keys.drop("cleaned_insured_name", "policy_start_date", "policy_end_date"), "resolved-keys")
 
     if prefer == "latest_month":
         vehicle_order = F.struct(descending_nulls_last("formatted_month"), -F.col("row_id"))
-        vehicle_winners = usable.groupBy("chassis_key").agg(F.max_by("row_id", vehicle_order).alias("row_id"))
+        vehicle_winners = keys.groupBy("chassis_key").agg(F.max_by("row_id", vehicle_order).alias("row_id"))
     else:
         vehicle_order = ascending_nulls_last("cleaned_chassis_engine_no", "corrected_name", "row_id")
-        vehicle_winners = usable.groupBy("chassis_key").agg(F.min_by("row_id", vehicle_order).alias("row_id"))
-    tagged = mark_winners(usable, vehicle_winners, "_vehicle_kept")
+        vehicle_winners = keys.groupBy("chassis_key").agg(F.min_by("row_id", vehicle_order).alias("row_id"))
+    tagged = mark_winners(keys, vehicle_winners, "_vehicle_kept")
     policy_winners = (
         tagged.filter("_vehicle_kept")
         .groupBy("policy_key")
@@ -130,6 +128,7 @@ def resolve_terms(merged: DataFrame, repair: bool = True, prefer: str = "key_and
             ~F.col("_policy_kept"), F.lit(DUPLICATE_POLICY_TERM)
         ),
     ).drop("_vehicle_kept", "_policy_kept")
+    tagged = materialize(usable.drop("cleaned_chassis_engine_no", "cleaned_model").join(tagged, "row_id"), "resolved-terms")
     kept = tagged.filter(F.col(REASON).isNull()).drop(REASON)
     rejected = tagged.filter(F.col(REASON).isNotNull()).unionByName(rejected_blank, allowMissingColumns=True)
     return kept, rejected
