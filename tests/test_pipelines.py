@@ -185,3 +185,12 @@ def test_renewal_counts_write_only_their_columns(spark, data_dir):
     assert set(spark.read.parquet(f"{folder}/{written}").columns) == {
         "row_id", "corrected_chassis_no", "corrected_name", "policy_start_date", "policy_end_date", "_owner", "_part",
     }
+
+
+def test_wide_terms_are_not_shuffled_for_each_output(spark, data_dir):
+    """Duplicates are found on keys, so that neither output deals the whole rows out again."""
+    base = base_feed.tag_base_feed(spark.read.parquet(f"{data_dir}/sf0.001/base_feed.parquet")).drop("removal_reason")
+    pr = pr_feed.tag_pr_feed(spark.read.parquet(f"{data_dir}/sf0.001/pr_feed.parquet")).drop("removal_reason")
+    kept, _ = consolidate.consolidate_policies(base, pr)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
