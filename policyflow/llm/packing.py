@@ -8,12 +8,15 @@ cut over the sequences with the most room, so all sequences end up full.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -24,6 +27,7 @@ SLICE_BYTES = 8 << 20
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
 KNOWN_WORDS = 1_200_000
 CALL_WORDS = 2_000
+ALPHANUMERIC = np.isin(np.arange(256), list(f"{ascii_letters}{digits}".encode()))
 _LOADED: dict[str, WordTokenizer] = {}
 
 
@@ -31,9 +35,10 @@ class WordTokenizer:
     """Token ids of single words, by the parts of a tokenizer that drops white space.
 
     The tokenizer never joins characters across white space, so words can be
-    handled one by one.  Many are normalised and split in one call, and each
-    distinct piece goes through the model once.  The ids of recent words are
-    kept, one word after the other.
+    handled one by one.  Where it also splits a letter or digit from the
+    punctuation after it, the punctuation that ends a word is handled apart:
+    texts hold far fewer distinct words without it.  Many are normalised and
+    split in one call, and the ids of recent ones are kept.
     """
 
     def __init__(self, definition: str):
@@ -41,11 +46,24 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        split = self.whole.pre_tokenizer.pre_tokenize_str
+        self.marks = "".join(mark for mark in punctuation if len(split(f"a{mark}")) == len(split(f"1{mark}")) == 2)
+        vocabulary, suffix = self.whole.get_vocab(), getattr(self.whole.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = pa.array([], pa.list_(pa.uint32()))
+        self.known: dict[str, int] = {"": 0}
+        self.ids = pa.array([[]], pa.list_(pa.uint32()))
+
+    def _letters(self, words: list[str]) -> pa.ListArray | None:
+        """Ids of words of letters alone, each up to a token that ends a word; None if such tokens don't tell the words apart."""
+        ids = np.array(self.whole.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return None
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
 
     def _together(self, words: list[str]) -> pa.ListArray | None:
         """Ids of each word; None if a word holds a special token or white space of another kind."""
@@ -55,38 +73,63 @@ class WordTokenizer:
             return None
         ends = np.cumsum(np.fromiter(map(len, text.split(" ")), np.int64, len(words)) + 1)
         pieces, spans = zip(*self.whole.pre_tokenizer.pre_tokenize_str(text))
-        tokenize = self.whole.model.tokenize
-        ids = {piece: [t.id for t in tokenize(piece)] for piece in set(pieces)}
-        found = [ids[piece] for piece in pieces]
+        found = list(map(self.whole.model.tokenize, pieces))
         edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         begins = np.fromiter(map(itemgetter(0), spans), np.int64, len(spans))
         offsets = edges[np.searchsorted(begins, np.concatenate([[0], ends]))]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chain.from_iterable(found), pa.uint32()))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(found)), np.uint32, edges[-1])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     def _encode(self, words: list[str]) -> pa.ListArray:
-        together = self._together(words)
+        together = self._letters(words) if self.last.any() and all(map(str.isalpha, words)) else None
+        if together is None:
+            together = self._together(words)
         if together is None:
             alone = [self.whole.encode(word, add_special_tokens=False).ids for word in words]
             return pa.array(alone, pa.list_(pa.uint32()))
         return together
 
-    def places(self, words: list[str]) -> np.ndarray:
+    def _places(self, words: list[str]) -> np.ndarray:
         """Where each word stands among the known ones; new words are encoded first."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        new = [w for w in words if w not in self.known]
+        new = sorted((w for w in words if w not in self.known), key=str.isalpha)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        parts = [self._encode(new[at : at + CALL_WORDS]) for at in range(0, len(new), CALL_WORDS)]
+        first = bisect_left(new, True, key=str.isalpha)
+        parts = [self._encode(some[at : at + CALL_WORDS]) for some in (new[:first], new[first:]) for at in range(0, len(some), CALL_WORDS)]
         self.ids = pa.concat_arrays([self.ids, *parts])
         return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
 
+    def _halves(self, words: pa.Array) -> pa.Array:
+        """Each word as two strings: up to its last letter or digit, and the punctuation after it (often none)."""
+        words = pa.concat_arrays([words.cast(pa.large_string())])
+        _, edges, data = words.buffers()
+        edges = np.frombuffer(edges, np.int64)[: len(words) + 1]
+        stems = pc.binary_length(pc.ascii_rtrim(words, characters=self.marks)).to_numpy()
+        before = np.frombuffer(data, np.uint8)[np.maximum(edges[:-1] + stems - 1, 0)]
+        cut = (stems > 0) & ALPHANUMERIC[before]
+        for special in self.special:
+            cut &= ~pc.match_substring(words, special).to_numpy(zero_copy_only=False)
+        halves = np.repeat(edges, 2)[1:]
+        halves[1:-1:2] = np.where(cut, edges[:-1] + stems, edges[1:])
+        return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(halves), data)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """Ids of each word."""
+        if not len(words):
+            return self.ids[:0]
+        halves = self._halves(words).dictionary_encode()
+        places = self._places(halves.dictionary.to_numpy(zero_copy_only=False).tolist())
+        found = self.ids.take(pa.array(places[halves.indices.to_numpy()]))
+        return pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[::2]), found.flatten())
+
 
 def token_ids(texts: pa.Array, tokenizer: WordTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the texts' offsets."""
     words = split_words(texts)
-    places = tokenizer.places(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-    ids = pa.concat_arrays([tokenizer.ids, pa.array([[end_id]], tokenizer.ids.type)])
-    codes, offsets = words.with_end(places, len(ids) - 1)
+    ids = tokenizer.encode(words.dictionary)
+    ids = pa.concat_arrays([ids, pa.array([[end_id]], ids.type)])
+    codes, offsets = words.with_end(np.arange(len(ids) - 1, dtype=np.int32), len(ids) - 1)
     found = ids.take(pa.array(codes))
     return found.flatten().to_numpy(), found.offsets.to_numpy()[offsets].astype(np.int64)
 

@@ -19,7 +19,7 @@ from policyflow.llm.decontamination import mark_benchmark_items
 from policyflow.llm.language_id import identify_languages, train_language_models
 from policyflow.llm.license_rules import recognize_licenses
 from policyflow.llm.lm_scoring import score_texts
-from policyflow.llm.packing import pack_documents
+from policyflow.llm.packing import WordTokenizer, pack_documents
 from policyflow.llm.quality_model import judge_quality
 from policyflow.llm.simhash_dedup import near_copy_components, trie_components
 from policyflow.llm.substring_dedup import remove_repeated_passages
@@ -250,6 +250,18 @@ def test_packing_round_trip(documents):
         assert own.length.sum() <= 256 and own.length.sum().bit_count() == 1
 
 
+def test_words_are_encoded_without_their_last_punctuation():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    # Made-up words: marks of several kinds, accents in one and two characters, special tokens, other white space.
+    stems = ["house", "Éa", "cafe\u0301", "x1", "a-b", "it's", "»", "a»", "<|endoftext|>", "a<|endoftext|>b", "a\xa0b", "\u4e2d\u6587", "\u0301"]
+    words = [stem + marks for stem in stems for marks in ("", ",", "'", "...", "'s", "|>", ").")] + ["!", "'"]
+    assert tokenizer.encode(pa.array(words)[3:]).to_pylist() == [tokenizer.whole.encode(w, add_special_tokens=False).ids for w in words[3:]]
+    tokenizer.forget()
+    tokenizer.encode(pa.array(["house", "house,", "house.", "tree,", "tree."]))
+    assert set(tokenizer.known) == {"", "house", "tree", ",", "."}
+
+
 def test_url_rules_and_listed_domains(spark):
     rows = [(1, "http://a.Example.org/en/15?x"), (2, "https://example.org/fr"), (3, "http://m.bad.net/x"), (4, "http://good.net"), (5, None), (6, "no url")]
     pages = spark.createDataFrame(rows, "page_id long, url string")
