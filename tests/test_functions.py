@@ -23,6 +23,12 @@ def test_clean_text(spark):
     assert one_column(spark, ["MH-12 ab/é 34", "--", None], clean_text) == ["mh12ab34", "", None]
 
 
+def test_clean_text_drops_all_but_ascii_letters_and_digits_by_one_class(spark):
+    characters = [chr(i) for i in [*range(1, 0x600), 0x2160, 0xFF11, 0xFF21, 0x1D400]]
+    assert one_column(spark, characters, clean_text) == [c.lower() if c.isascii() and c.isalnum() else "" for c in characters]
+    assert "[^" not in str(clean_text("name"))
+
+
 def test_clean_policy_number(spark):
     got = one_column(spark, ["''007", "12A", "123.0", "' 12", "", "\t100 200 ", None], clean_policy_number)
     assert got == ["007", None, None, "12", None, "100200", None]
