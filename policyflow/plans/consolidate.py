@@ -65,19 +65,8 @@ def append_cleaned_feeds(base_kept: DataFrame, pr_kept: DataFrame) -> DataFrame:
 
 
 def repair_identifiers(df: DataFrame, repair: bool = True) -> DataFrame:
-    """Longest model per registration and, with ``repair``, longest chassis and engine per (registration, model)."""
-    models = resolution.canonical_models(
-        df.select("row_id", "cleaned_veh_reg_no", "cleaned_model")
-    ).select("cleaned_veh_reg_no", F.col("canonical_model"), resolution.registered_spread())
-    spread = resolution.spread_unregistered(df)
-    out = spread.join(models, ["cleaned_veh_reg_no", "_spread"], "left").withColumn(
-        "cleaned_model",
-        F.when(
-            resolution.registered(F.col("cleaned_veh_reg_no")) & (F.col("canonical_model") != ""),
-            F.col("canonical_model"),
-        ).otherwise(F.col("cleaned_model")),
-    ).drop("canonical_model", "_spread")
-    return resolution.repair_vehicle_ids(out) if repair else out
+    """Longest model per registration and, with ``repair``, its longest chassis and engine."""
+    return resolution.repair_vehicle_ids(df, numbers=repair)
 
 
 def consolidate_policies(
@@ -94,41 +83,52 @@ def resolve_terms(merged: DataFrame, repair: bool = True, prefer: str = "key_and
     """
     blank = F.coalesce(F.col("cleaned_chassis_no") == "", F.lit(True))
     rejected_blank = merged.filter(blank).withColumn(REASON, F.lit(BLANK_CHASSIS))
-    usable = merged.filter(~blank).withColumn(
-        "cleaned_chassis_engine_no", composite_key("cleaned_chassis_no", "cleaned_engine_no")
-    )
-    usable = materialize(usable, "merged-terms")
+    usable = materialize(merged.filter(~blank), "merged-terms")
+    own_key = composite_key("cleaned_chassis_no", "cleaned_engine_no")
     # All steps work on keys, names and dates; the wide rows are joined to the outcome once.
-    keys = usable.select("row_id", "cleaned_chassis_engine_no", "cleaned_veh_reg_no", "cleaned_model", "cleaned_insured_name",
-                         "policy_start_date", "policy_end_date", "policy_no", "month")
-    keys = repair_identifiers(keys, repair).withColumns({"formatted_month": parse_month_label("month"), "policy_key": merged_policy_key()})
-    keys = materialize(keys.drop("cleaned_veh_reg_no", "policy_no", "month"), "term-keys")
-    names = resolution.correct_insured_names(keys)
-    names = materialize(keys.select("row_id", "cleaned_chassis_engine_no").join(names, "row_id"), "corrected-names")
-    corrected = names.drop("cleaned_chassis_engine_no").join(resolution.correct_vehicle_keys(names), "row_id")
-    keys = keys.join(corrected, "row_id").withColumn("chassis_key", chassis_key())
-    keys = materialize(keys.drop("cleaned_insured_name", "policy_start_date", "policy_end_date"), "resolved-keys")
+    keys = usable.select("row_id", own_key.alias("cleaned_chassis_engine_no"), "cleaned_veh_reg_no", "cleaned_model", "cleaned_insured_name",
+                         "policy_start_date", "policy_end_date", "policy_no", *(["month"] if prefer == "latest_month" else []))
+    keys = repair_identifiers(keys, repair).drop("cleaned_veh_reg_no")
+    keys = resolution.correct_insured_names(keys, keep=[c for c in keys.columns if c != "row_id"])
+    keys = resolution.correct_vehicle_keys(keys, keep=[c for c in keys.columns if c != "row_id"])
 
+    # The winner of a vehicle term brings its policy key along, so that the policy terms need no join.
     if prefer == "latest_month":
-        vehicle_order = F.struct(descending_nulls_last("formatted_month"), -F.col("row_id"))
-        vehicle_winners = keys.groupBy("chassis_key").agg(F.max_by("row_id", vehicle_order).alias("row_id"))
+        vehicle_order = F.struct(descending_nulls_last(parse_month_label("month")), -F.col("row_id"))
+        winner = F.max_by(F.struct("row_id", merged_policy_key().alias("policy_key")), vehicle_order)
     else:
         vehicle_order = ascending_nulls_last("cleaned_chassis_engine_no", "corrected_name", "row_id")
-        vehicle_winners = keys.groupBy("chassis_key").agg(F.min_by("row_id", vehicle_order).alias("row_id"))
-    tagged = mark_winners(keys, vehicle_winners, "_vehicle_kept")
-    policy_winners = (
-        tagged.filter("_vehicle_kept")
-        .groupBy("policy_key")
-        .agg(F.min_by("row_id", F.struct("chassis_key", "row_id")).alias("row_id"))
+        winner = F.min_by(F.struct("row_id", merged_policy_key().alias("policy_key")), vehicle_order)
+    vehicle_winners = keys.groupBy(chassis_key().alias("chassis_key")).agg(winner.alias("w")).select("chassis_key", "w.*")
+    policy_winners = vehicle_winners.groupBy("policy_key").agg(F.min(F.struct("chassis_key", "row_id")).alias("w")).select("w.row_id")
+    # Corrected values are stored only where they differ from the value they correct.
+    outcome = keys.select(
+        "row_id", "cleaned_model", F.col("cleaned_chassis_engine_no").alias("_key"),
+        F.nullif("corrected_name", "cleaned_insured_name").alias("_name"), "name_similarity",
+        F.nullif("corrected_chassis_no", "cleaned_chassis_engine_no").alias("_chassis"), "chassis_similarity",
     )
-    tagged = mark_winners(tagged, policy_winners, "_policy_kept")
+    tagged = mark_winners(mark_winners(outcome, vehicle_winners, "_vehicle_kept"), policy_winners, "_policy_kept")
     tagged = tagged.withColumn(
         REASON,
         F.when(~F.col("_vehicle_kept"), F.lit(DUPLICATE_VEHICLE_TERM)).when(
             ~F.col("_policy_kept"), F.lit(DUPLICATE_POLICY_TERM)
         ),
     ).drop("_vehicle_kept", "_policy_kept")
-    tagged = materialize(usable.drop("cleaned_chassis_engine_no", "cleaned_model").join(tagged, "row_id"), "resolved-terms")
+    tagged = usable.drop("cleaned_chassis_engine_no", "cleaned_model").join(tagged, "row_id")
+    tagged = materialize(tagged.withColumn("_key", F.nullif(F.col("_key"), own_key)), "resolved-terms")
+    tagged = (
+        tagged.withColumn("cleaned_chassis_engine_no", F.coalesce("_key", own_key))
+        .withColumns(
+            {
+                "formatted_month": parse_month_label("month"),
+                "policy_key": merged_policy_key(),
+                "corrected_name": F.coalesce("_name", "cleaned_insured_name"),
+                "corrected_chassis_no": F.coalesce("_chassis", "cleaned_chassis_engine_no"),
+            }
+        )
+        .withColumn("chassis_key", chassis_key())
+        .drop("_key", "_name", "_chassis")
+    )
     kept = tagged.filter(F.col(REASON).isNull()).drop(REASON)
     rejected = tagged.filter(F.col(REASON).isNotNull()).unionByName(rejected_blank, allowMissingColumns=True)
     return kept, rejected

@@ -194,3 +194,14 @@ def test_wide_terms_are_not_shuffled_for_each_output(spark, data_dir):
     kept, _ = consolidate.consolidate_policies(base, pr)
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_merge_writes_terms_only_where_a_later_step_needs_them(spark):
+    """Each correction is written once, and a corrected value only where it differs from the value it corrects."""
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    kept, _ = consolidate.consolidate_policies(*merge_inputs(spark))
+    written = sorted(set(os.listdir(folder)) - before)
+    assert [name.rpartition("-")[0] for name in written] == ["folded", "folded", "merged-terms", "resolved-terms"]
+    stored = spark.read.parquet(f"{folder}/{written[-1]}")
+    assert {"corrected_name", "corrected_chassis_no", "chassis_key", "policy_key"} <= set(kept.columns) - set(stored.columns)
