@@ -78,52 +78,46 @@ def duplicate_rows(staged: DataFrame, id_col: str = "row_id") -> DataFrame:
 def tag_base_feed(staged: DataFrame) -> DataFrame:
     """All canonical columns plus cleaned identity fields, parsed values and ``removal_reason``."""
     raw_cols = [c for c in staged.columns if c != "row_id"]
-    keyed = staged.withColumn("_fp", fingerprint(raw_cols))
+    keyed = staged.select("row_id", fingerprint(raw_cols).alias("_fp"))
     firsts = keyed.groupBy("_fp").agg(F.min("row_id").alias("row_id")).select("row_id")
+    # Winners are marked on the staged rows, which are narrower to shuffle than the cleaned ones.
+    staged = mark_winners(staged, firsts, "_first_copy")
+    df = _judged_rows(staged)
+    reason = F.col("_early_reason")
+    if "total_premium_payable" in df.columns and "policy_no" in df.columns:
+        winners = first_in_group(
+            df.filter(reason.isNull()),
+            ["policy_no"],
+            F.struct(-F.col("total_premium_payable"), F.col("row_id")),
+        )
+        df = _judged_rows(mark_winners(staged, winners, "_policy_winner"))
+        reason = F.coalesce(reason, F.when(~F.col("_policy_winner"), F.lit(DUPLICATE_POLICY)))
+    df = df.withColumn(REASON, reason)
+    return df.drop("_first_copy", "_premium_ok", "_early_reason", "_policy_winner")
 
-    df = add_identity_columns(map_columns(keyed, {**BASE_ALIASES}))
+
+def _judged_rows(staged: DataFrame) -> DataFrame:
+    """Cleaned and parsed rows with the outcome of rules 1 to 3, ``_early_reason``; ``_first_copy`` must be given."""
+    df = add_identity_columns(map_columns(staged, {**BASE_ALIASES}))
     types = dict(df.dtypes)
-    has_premium = "total_premium_payable" in df.columns
-    has_dates = "policy_start_date" in df.columns and "policy_end_date" in df.columns
-    if has_premium:
+    rules = [(DUPLICATE_ROW, ~F.col("_first_copy"))]
+    if "total_premium_payable" in df.columns:
         df = df.withColumns(
             {
                 "_premium_ok": amount_is_valid("total_premium_payable"),
                 "total_premium_payable": parse_amount("total_premium_payable"),
             }
         )
-    if has_dates:
+        rules.append((INVALID_PREMIUM, ~F.col("_premium_ok")))
+    if "policy_start_date" in df.columns and "policy_end_date" in df.columns:
         df = df.withColumns(
             {
                 "policy_start_date": as_timestamp("policy_start_date", types["policy_start_date"]),
                 "policy_end_date": as_timestamp("policy_end_date", types["policy_end_date"]),
             }
         )
-    df = mark_winners(df, firsts, "_first_copy")
-
-    rules = [(DUPLICATE_ROW, ~F.col("_first_copy"))]
-    if has_premium:
-        rules.append((INVALID_PREMIUM, ~F.col("_premium_ok")))
-    if has_dates:
         rules.append((INVALID_DATES, F.col("policy_start_date").isNull() | F.col("policy_end_date").isNull()))
-    df = df.withColumn("_early_reason", first_failure(rules))
-
-    if has_premium and "policy_no" in df.columns:
-        candidates = df.filter(F.col("_early_reason").isNull())
-        winners = first_in_group(
-            candidates,
-            ["policy_no"],
-            F.struct(-F.col("total_premium_payable"), F.col("row_id")),
-        )
-        df = mark_winners(df, winners, "_policy_winner")
-        reason = F.coalesce(
-            F.col("_early_reason"),
-            F.when(~F.col("_policy_winner"), F.lit(DUPLICATE_POLICY)),
-        )
-    else:
-        reason = F.col("_early_reason")
-    df = df.withColumn(REASON, reason)
-    return df.drop("_fp", "_first_copy", "_premium_ok", "_early_reason", "_policy_winner")
+    return df.withColumn("_early_reason", first_failure(rules))
 
 
 def clean_base_feed(base_feed: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def resolve_terms(merged: DataFrame, repair: bool = True, prefer: str = "key_and
     """
     blank = F.coalesce(F.col("cleaned_chassis_no") == "", F.lit(True))
     rejected_blank = merged.filter(blank).withColumn(REASON, F.lit(BLANK_CHASSIS))
-    usable = materialize(merged.filter(~blank), "merged-terms")
+    usable = materialize(merged.filter(~blank), "merged-terms", compression="zstd")
     own_key = composite_key("cleaned_chassis_no", "cleaned_engine_no")
     # All steps work on keys, names and dates; the wide rows are joined to the outcome once.
     keys = usable.select("row_id", own_key.alias("cleaned_chassis_engine_no"), "cleaned_veh_reg_no", "cleaned_model", "cleaned_insured_name",
@@ -115,7 +115,7 @@ def resolve_terms(merged: DataFrame, repair: bool = True, prefer: str = "key_and
         ),
     ).drop("_vehicle_kept", "_policy_kept")
     tagged = usable.drop("cleaned_chassis_engine_no", "cleaned_model").join(tagged, "row_id")
-    tagged = materialize(tagged.withColumn("_key", F.nullif(F.col("_key"), own_key)), "resolved-terms")
+    tagged = materialize(tagged.withColumn("_key", F.nullif(F.col("_key"), own_key)), "resolved-terms", compression="zstd")
     tagged = (
         tagged.withColumn("cleaned_chassis_engine_no", F.coalesce("_key", own_key))
         .withColumns(

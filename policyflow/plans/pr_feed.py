@@ -132,8 +132,9 @@ def add_tax(df: DataFrame, kept: Column) -> DataFrame:
 
 def tag_pr_feed(staged: DataFrame) -> DataFrame:
     """All canonical columns with parsed values, tax columns and ``removal_reason``."""
-    prepared = prepare_pr_rows(staged)
-    df = mark_winners(prepared, latest_issue_winners(prepared).select("row_id"), "_key_winner")
+    winners = latest_issue_winners(prepare_pr_rows(staged)).select("row_id")
+    # Winners are marked on the staged rows, which are narrower to shuffle than the cleaned ones.
+    df = prepare_pr_rows(mark_winners(staged, winners, "_key_winner"))
     df = df.withColumn(
         REASON,
         F.coalesce(F.col("_local_reason"), F.when(~F.col("_key_winner"), F.lit(DUPLICATE_KEY))),

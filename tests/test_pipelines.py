@@ -205,3 +205,11 @@ def test_merge_writes_terms_only_where_a_later_step_needs_them(spark):
     assert [name.rpartition("-")[0] for name in written] == ["folded", "folded", "merged-terms", "resolved-terms"]
     stored = spark.read.parquet(f"{folder}/{written[-1]}")
     assert {"corrected_name", "corrected_chassis_no", "chassis_key", "policy_key"} <= set(kept.columns) - set(stored.columns)
+
+
+def test_winners_are_joined_to_staged_rows(spark, data_dir):
+    """Cleaned text is worked out after the joins, so that it isn't shuffled."""
+    for feed, tag in (("base_feed", base_feed.tag_base_feed), ("pr_feed", pr_feed.tag_pr_feed)):
+        tagged = tag(spark.read.parquet(f"{data_dir}/sf0.001/{feed}.parquet")).select("cleaned_insured_name", "removal_reason")
+        above, join, below = tagged._jdf.queryExecution().optimizedPlan().toString().partition("Join")
+        assert join and "cleaned_insured_name" in above and "cleaned_insured_name" not in below
